@@ -134,7 +134,7 @@ def archive_gaps(archive: DataFrame, records: DataFrame) -> DataFrame:
 def archive_only_records(archive: DataFrame, partition_offsets: DataFrame) -> DataFrame:
     """Archived records below the broker's earliest offset: the archive holds the only copy.
 
-    One row per offset; where copies disagree, any copy's value. Partitions
+    One row per offset; where copies disagree, the smallest value. Partitions
     the broker does not list are ignored.
     """
     earliest = partition_offsets.select(*KEYS, "earliest_offset").dropDuplicates(KEYS)
@@ -142,7 +142,7 @@ def archive_only_records(archive: DataFrame, partition_offsets: DataFrame) -> Da
         archive.join(earliest, KEYS, "inner")
         .where(F.col("offset") < F.col("earliest_offset"))
         .groupBy(*RECORD_KEY)
-        .agg(F.any_value("value").alias("value"))
+        .agg(F.min("value").alias("value"))
     )
 
 
