@@ -8,6 +8,7 @@ from tidemark.operators.archive_health import (
     archive_partition_summary,
     compact_archive,
     merge_into_archive,
+    migrate_flat_archive,
     with_file_name,
 )
 from tidemark.operators.offsets import (
@@ -57,6 +58,7 @@ __all__ = [
     "latest_value_per_key",
     "legacy_unsafe_records",
     "merge_into_archive",
+    "migrate_flat_archive",
     "project_records",
     "reconcile_archive",
     "reconcile_summary",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.ordered import with_prior_max
 from tidemark.operators.records import RECORD_KEY
 from tidemark.sources.archive import (
+    LEGACY,
     PARTITIONED,
     ArchiveFormat,
     ArchiveLayoutError,
@@ -158,7 +159,8 @@ def compact_archive(
 
     The new archive goes to ``target_path``, which must not hold an archive
     yet; the old one stays readable until the caller switches over. Holes stay
-    holes and any one copy of a repeated offset is kept, so resuming gives the
+    holes and one copy of a repeated offset is kept (the smallest value where
+    copies disagree), so resuming gives the
     same offsets before and after, and compacting twice equals compacting
     once. Rows are range-partitioned on their key and files are capped at
     ``rows_per_file``, so a hot partition becomes several bounded files of
@@ -168,7 +170,7 @@ def compact_archive(
     if layout_of(spark, target_path) is not None:
         raise ArchiveLayoutError(f"{target_path} already holds an archive")
     keys = RECORD_KEY if fmt.partitioned else ["offset"]
-    rows = read_archive(spark, source_path, fmt).dropDuplicates(keys)
+    rows = read_archive(spark, source_path, fmt).groupBy(*keys).agg(F.min("value").alias("value"))
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     write_archive(ordered, target_path, fmt, max_records_per_file=rows_per_file)
     return read_archive(spark, target_path, fmt)
@@ -198,3 +200,37 @@ def merge_into_archive(
     if existing is not None:
         fresh = fresh.join(existing.distinct(), RECORD_KEY, "left_anti")
     return append_batch(fresh, archive_path)
+
+
+def migrate_flat_archive(
+    spark: SparkSession,
+    flat_path: str,
+    archive_path: str,
+    topic: str,
+    partition: int = 0,
+    *,
+    flat_fmt: ArchiveFormat = LEGACY,
+) -> int:
+    """Copy a flat archive of one partition into ``topic=T/partition=P`` of a partitioned archive.
+
+    Records are read whole, quoted line breaks included, and keep exactly
+    what the flat format held: a default-option archive has already lost
+    leading and trailing blanks and the difference between empty text and
+    null. Repeats are kept; the flat archive is left unchanged. Refuses a
+    target partition that already holds rows. Returns the rows written.
+    """
+    if layout_of(spark, archive_path) is not None:
+        target = read_archive(spark, archive_path).where(
+            (F.col("topic") == topic) & (F.col("partition") == partition)
+        )
+        if not target.isEmpty():
+            raise ArchiveLayoutError(
+                f"{archive_path}: topic {topic!r} partition {partition} already holds rows"
+            )
+    rows = read_archive(spark, flat_path, flat_fmt).select(
+        F.lit(topic).alias("topic"),
+        F.lit(partition).cast("int").alias("partition"),
+        "offset",
+        "value",
+    )
+    return append_batch(rows, archive_path)

@@ -9,6 +9,7 @@ from tidemark.sources.archive import (
     ArchiveNotFound,
     append_batch,
     archive_count,
+    check_layout,
     layout_of,
     prepare_batch,
     read_archive,
@@ -37,6 +38,7 @@ __all__ = [
     "ArchiveNotFound",
     "append_batch",
     "archive_count",
+    "check_layout",
     "file_stream",
     "kafka_options",
     "kafka_stream",

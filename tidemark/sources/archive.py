@@ -72,6 +72,11 @@ def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def check_layout(spark: SparkSession, path: str, fmt: ArchiveFormat) -> str | None:
+    """The layout found at ``path`` (None: missing or empty); raises if it is the other one."""
+    return _check_layout(spark, path, fmt)
+
+
 def layout_of(spark: SparkSession, path: str) -> str | None:
     """``"partitioned"``, ``"flat"``, or None for a missing or empty archive.
 
@@ -152,16 +157,24 @@ def write_archive(
     fmt: ArchiveFormat = PARTITIONED,
     *,
     max_records_per_file: int | None = None,
+    check_layout: bool = True,
 ) -> None:
     """Append ``df`` to the archive as new files, creating the directory if absent.
 
-    Existing files are never touched; no header is written and nothing is
-    deduplicated. Each task writes one file per archive partition it holds
-    (more if ``max_records_per_file`` cuts it), so the caller's partitioning
-    decides the files. Refuses a directory that holds the other layout.
+    Existing files are never touched, not even a ``_SUCCESS`` marker; no
+    header is written and nothing is deduplicated. Each task writes one file
+    per archive partition it holds (more if ``max_records_per_file`` cuts it),
+    so the caller's partitioning decides the files; a partitioned write of no
+    rows creates no file. Refuses a directory that holds the other layout,
+    unless the caller has already checked it (``check_layout=False``).
     """
-    _check_layout(df.sparkSession, path, fmt)
-    writer = df.select(*fmt.columns).write.mode("append")
+    if check_layout:
+        _check_layout(df.sparkSession, path, fmt)
+    writer = (
+        df.select(*fmt.columns)
+        .write.mode("append")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    )
     if fmt.partitioned:
         writer = writer.partitionBy("topic", "partition")
     if fmt.exact:

@@ -6,17 +6,21 @@ every micro-batch by it, so a restart, with or without its old checkpoint,
 neither loses nor repeats records. Kafka's ``startingOffsets`` alone would not
 do: a query that restarts from a checkpoint ignores it.
 
+Repeated deliveries are removed before the sink by
+``dropDuplicatesWithinWatermark`` on ``(topic, partition, offset)``, with the
+watermark on the time each record reached the job. A key is remembered for
+``redelivery_horizon`` of processing time, so the state stays bounded, and
+since arrival time never runs backwards no record is ever dropped as late:
+records of a partition may arrive out of offset order.
+
 Per micro-batch (``foreachBatch``):
 
-1. drop records below their partition's start (a join with the small start
-   table, which Spark broadcasts when it is small) and, optionally, records
-   outside requested seek positions;
-2. keep one row per ``(topic, partition, offset)``;
-3. if nothing is left, write nothing, not even an empty file;
-4. otherwise append one CSV file per topic partition, counting the rows
-   with an observation on the write;
-5. move each written partition's start past the offsets just written, so a
-   record delivered again in a later batch is not archived twice.
+1. drop records below their partition's start (a join with the start table,
+   one row per partition, which Spark broadcasts when it is small) and,
+   optionally, records outside requested seek positions;
+2. append one CSV file per topic partition, counting the rows that came in
+   and the rows written with observations on that single write; if nothing
+   is left, no file is written, not even an empty one.
 
 The start table is materialized with ``checkpoint()`` in the session's shared
 checkpoint directory, so it is never recomputed against the archive it is
@@ -39,6 +43,7 @@ from tidemark.sources.archive import (
     LEGACY,
     PARTITIONED,
     ArchiveFormat,
+    check_layout,
     layout_of,
     prepare_batch,
     read_archive,
@@ -82,6 +87,7 @@ class ArchiveIngest:
     resume: str = "max"
     partition: int = 0
     seek_positions: DataFrame | None = None
+    redelivery_horizon: str = "10 minutes"
     batches: list[BatchReport] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -133,10 +139,15 @@ class ArchiveIngest:
 
     def _project(self, records: DataFrame) -> DataFrame:
         decoded = decode_records(records)
-        if self.fmt.partitioned:
-            return decoded.select("topic", "partition", "offset", "value")
-        return decoded.where(F.col("partition") == self.partition).select(
-            "topic", "partition", "offset", "value"
+        if not self.fmt.partitioned:
+            decoded = decoded.where(F.col("partition") == self.partition)
+        arrived = decoded.select("topic", "partition", "offset", "value").withColumn(
+            "_arrival", F.current_timestamp()
+        )
+        return (
+            arrived.withWatermark("_arrival", self.redelivery_horizon)
+            .dropDuplicatesWithinWatermark(RECORD_KEY)
+            .drop("_arrival")
         )
 
     def _fresh(self, batch: DataFrame) -> DataFrame:
@@ -149,31 +160,49 @@ class ArchiveIngest:
             fresh = batch.where(F.col("offset") >= F.lit(self._flat_start))
         if self.seek_positions is not None:
             fresh = seek(fresh, self.seek_positions)
-        return fresh.dropDuplicates(RECORD_KEY)
+        return fresh
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = prepare_batch(self._fresh(batch), self.fmt)
-        cached = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.fmt.partitioned:
+            self._append_partitioned(batch, int(batch_id))
+        else:
+            self._append_flat(batch, int(batch_id))
+
+    def _append_partitioned(self, batch: DataFrame, batch_id: int) -> None:
+        # One job per batch: the write. Two observations count the rows that
+        # came in and the rows written; a partitioned write of no rows
+        # creates no file, so an empty batch leaves the archive untouched.
+        arrived = Observation(f"ingest-in-{uuid.uuid4().hex}")
+        written = Observation(f"ingest-out-{uuid.uuid4().hex}")
+        incoming = batch.observe(arrived, F.count(F.lit(1)).alias("rows"))
+        out = prepare_batch(self._fresh(incoming), self.fmt).observe(
+            written, F.count(F.lit(1)).alias("rows")
+        )
+        write_archive(out, self.archive_path, self.fmt, check_layout=False)
+        if int(arrived.get["rows"]) == 0:
+            # No input at all: Spark ran this batch only to move the
+            # watermark and expire deduplication state.
+            return
+        self.batches.append(BatchReport(batch_id, int(written.get["rows"])))
+
+    def _append_flat(self, batch: DataFrame, batch_id: int) -> None:
+        # A flat write of no rows would still leave an empty file, so check
+        # first. Caching keeps the batch's stateful deduplication from
+        # running twice.
+        raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if cached.isEmpty():
-                self.batches.append(BatchReport(int(batch_id), 0))
+            if raw.isEmpty():
+                return
+            fresh = self._fresh(raw)
+            if fresh.isEmpty():
+                self.batches.append(BatchReport(batch_id, 0))
                 return
-            seen = Observation(f"ingest-{uuid.uuid4().hex}")
-            write_archive(cached.observe(seen, F.count(F.lit(1)).alias("rows")), self.archive_path, self.fmt)
-            self.batches.append(BatchReport(int(batch_id), int(seen.get["rows"])))
-            if self.fmt.partitioned:
-                written = cached.groupBy(*KEYS).agg((F.max("offset") + F.lit(1)).alias("start"))
-                self._starts = (
-                    self._starts.unionByName(written)
-                    .groupBy(*KEYS)
-                    .agg(F.max("start").alias("start"))
-                    .checkpoint(eager=True)
-                )
-            else:
-                top = cached.agg(F.max("offset")).first()[0]
-                self._flat_start = max(self._flat_start, int(top) + 1)
+            written = Observation(f"ingest-out-{uuid.uuid4().hex}")
+            out = prepare_batch(fresh, self.fmt).observe(written, F.count(F.lit(1)).alias("rows"))
+            write_archive(out, self.archive_path, self.fmt, check_layout=False)
+            self.batches.append(BatchReport(batch_id, int(written.get["rows"])))
         finally:
-            cached.unpersist()
+            raw.unpersist()
 
     def start(
         self,
@@ -191,6 +220,7 @@ class ArchiveIngest:
         query reads what is available at its start, in bounded batches, and
         stops by itself; otherwise it triggers every ``interval_ms``.
         """
+        check_layout(self.spark, self.archive_path, self.fmt)
         if self.fmt.partitioned:
             self._starts = self.recover_starts()
         else:
@@ -217,7 +247,7 @@ class ArchiveIngest:
         return self.batches[first:]
 
     def report(self) -> DataFrame:
-        """``batch_id, rows`` for every batch run so far, empty ones with 0 rows."""
+        """``batch_id, rows`` for every batch with input so far; 0 rows: nothing was left to write."""
         return self.spark.createDataFrame(
             [(b.batch_id, b.rows) for b in self.batches], "batch_id BIGINT, rows BIGINT"
         )
