@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import offsets
-from tidemark.plans.tables import table
+from tidemark.plans.tables import records, table
+from tidemark.session import work_dir
+from tidemark.streaming.ingest import ArchiveIngest
 
 
 def start_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,3 +28,19 @@ def seek_positions_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.check_seek_positions(
         table(spark, tables_dir, "seek_positions"), table(spark, tables_dir, "partition_offsets")
     )
+
+
+def cold_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start offsets of a first run: with no archive yet, each partition starts at its earliest record.
+
+    Uses the ingest's own recovery on an archive path that does not exist,
+    which must give no positions rather than fail.
+    """
+    missing = work_dir(spark, "archive-not-yet-written")
+    starts = ArchiveIngest(spark, missing).recover_starts()
+    earliest = records(spark, tables_dir).groupBy("topic", "partition").agg(
+        F.min("offset").alias("_first")
+    )
+    return earliest.join(starts, ["topic", "partition"], "left").select(
+        "topic", "partition", F.coalesce("start", "_first").alias("next_offset")
+    )
