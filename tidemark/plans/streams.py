@@ -67,5 +67,6 @@ def ingest_first_run(spark: SparkSession, tables_dir: str, *, topic: str = "hote
     """First run of the ingest: the archive does not exist yet, so every record is archived."""
     archive = work_dir(spark, "archive")
     stream = record_stream(spark, tables_dir).where(F.col("topic") == topic)
-    ArchiveIngest(spark, archive).run_available_now(stream)
+    cores = spark.sparkContext.defaultParallelism
+    ArchiveIngest(spark, archive, state_partitions=cores).run_available_now(stream)
     return read_archive(spark, archive)

@@ -190,10 +190,12 @@ def prepare_batch(df: DataFrame, fmt: ArchiveFormat = PARTITIONED) -> DataFrame:
     One file per topic partition per batch keeps every partition's archive a
     prefix of its log even if a job commit stops half way: a file is either
     fully renamed into place or absent. A batch is bounded by the source's
-    per-trigger limit, which bounds the largest task.
+    per-trigger limit, which bounds the largest task. The batch is spread over
+    as many write tasks as the cluster has cores.
     """
     if fmt.partitioned:
-        return df.repartition("topic", "partition").sortWithinPartitions(
+        tasks = df.sparkSession.sparkContext.defaultParallelism
+        return df.repartition(tasks, "topic", "partition").sortWithinPartitions(
             "topic", "partition", "offset"
         )
     return df.repartition(1).sortWithinPartitions("offset")

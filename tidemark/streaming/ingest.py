@@ -16,7 +16,8 @@ records of a partition may arrive out of offset order.
 Per micro-batch (``foreachBatch``):
 
 1. drop records below their partition's start (a join with the start table,
-   one row per partition, which Spark broadcasts when it is small) and,
+   one row per partition, broadcast when its counted size is within
+   :data:`BROADCAST_START_ROWS`, else left to the planner) and,
    optionally, records outside requested seek positions;
 2. append one CSV file per topic partition, counting the rows that came in
    and the rows written with observations on that single write; if nothing
@@ -53,6 +54,9 @@ from tidemark.sources.envelope import starting_offsets_json
 
 KEYS = ["topic", "partition"]
 
+#: Largest start table (one row per topic partition) joined by broadcast, about 25 MB.
+BROADCAST_START_ROWS = 500_000
+
 
 @dataclass
 class BatchReport:
@@ -79,6 +83,11 @@ class ArchiveIngest:
     ``seek_positions`` (``topic, partition, offset``; -2 earliest, -1
     latest) additionally limits the run to listed partitions from their
     offsets on.
+
+    ``state_partitions`` sets how many state stores keep the recent keys for
+    removing repeated deliveries. Spark fixes it when a checkpoint is first
+    used, from ``spark.sql.shuffle.partitions``; when given, that setting is
+    changed only while the query starts and then restored.
     """
 
     spark: SparkSession
@@ -88,6 +97,7 @@ class ArchiveIngest:
     partition: int = 0
     seek_positions: DataFrame | None = None
     redelivery_horizon: str = "10 minutes"
+    state_partitions: int | None = None
     batches: list[BatchReport] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -96,6 +106,7 @@ class ArchiveIngest:
         if self.fmt.partitioned and self.resume != "max":
             raise ValueError("a partitioned archive resumes by largest offset")
         self._starts: DataFrame | None = None
+        self._broadcast_starts = False
         self._flat_start: int = 0
 
     # -- positions ---------------------------------------------------------
@@ -114,6 +125,13 @@ class ArchiveIngest:
         starts = archive.groupBy(*KEYS).agg((F.max("offset") + F.lit(1)).alias("start"))
         return starts.checkpoint(eager=True)
 
+    def _load_starts(self) -> None:
+        # A checkpointed table carries no size statistics, so the planner would
+        # shuffle every batch to join it. Count it once (it is materialized)
+        # and broadcast it when it is within the bound.
+        self._starts = self.recover_starts()
+        self._broadcast_starts = self._starts.count() <= BROADCAST_START_ROWS
+
     def recover_flat_start(self) -> int:
         """Next offset of the single partition of a flat archive (0 on a first run)."""
         if layout_of(self.spark, self.archive_path) is None:
@@ -152,7 +170,7 @@ class ArchiveIngest:
 
     def _fresh(self, batch: DataFrame) -> DataFrame:
         if self.fmt.partitioned:
-            starts = self._starts
+            starts = F.broadcast(self._starts) if self._broadcast_starts else self._starts
             fresh = batch.join(starts, KEYS, "left").where(
                 F.col("start").isNull() | (F.col("offset") >= F.col("start"))
             ).drop("start")
@@ -222,7 +240,7 @@ class ArchiveIngest:
         """
         check_layout(self.spark, self.archive_path, self.fmt)
         if self.fmt.partitioned:
-            self._starts = self.recover_starts()
+            self._load_starts()
         else:
             self._flat_start = self.recover_flat_start()
         checkpoint_path = checkpoint_path or work_dir(self.spark, "ingest-checkpoint")
@@ -237,7 +255,15 @@ class ArchiveIngest:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(interval_ms)} milliseconds")
-        return writer.start()
+        if self.state_partitions is None:
+            return writer.start()
+        key = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(int(self.state_partitions)))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, before)
 
     def run_available_now(self, records: DataFrame, *, checkpoint_path: str | None = None) -> list[BatchReport]:
         """Archive everything available now, then stop; return this run's batch reports."""
@@ -253,6 +279,8 @@ class ArchiveIngest:
         )
 
 
-def ingest_legacy(spark: SparkSession, archive_path: str, partition: int = 0) -> ArchiveIngest:
+def ingest_legacy(
+    spark: SparkSession, archive_path: str, partition: int = 0, **kw
+) -> ArchiveIngest:
     """An ingest in the old flat format: one partition, resumed at the archive's record count."""
-    return ArchiveIngest(spark, archive_path, fmt=LEGACY, resume="count", partition=partition)
+    return ArchiveIngest(spark, archive_path, fmt=LEGACY, resume="count", partition=partition, **kw)
