@@ -29,7 +29,8 @@ EDGE_VALUES = [
     "tail,\\", "\\N", "r1\rr2", "\u0001", "\u0000", '"', '\\"x', " ", "\t", "😀", "x" * 12000,
 ]
 
-# The ten test messages of the original job and its archive after one run.
+# Ten made-up hotel messages (unparsed, comma-separated) and the SHA-256 of the flat
+# default-option archive that holds them at offsets 0 to 9.
 HOTELS10 = [
     "0,195,2,0,8803,0,3,151,1236,82",
     "1,66,3,0,12009,,1,0,9,6/26/2015",
@@ -83,7 +84,7 @@ def test_raw_line_scan_splits_multi_line_values(spark, scratch):
     assert lines.count() == len(EDGE_VALUES) + breaks
 
 
-def test_legacy_write_reproduces_the_original_archive_bytes(spark, scratch):
+def test_legacy_write_gives_the_expected_archive_bytes(spark, scratch):
     path = f"{scratch}/hotels10"
     batch = spark.createDataFrame(list(enumerate(HOTELS10)), "offset long, value string")
     append_batch(batch, path, LEGACY)

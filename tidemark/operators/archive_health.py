@@ -16,7 +16,7 @@ from tidemark.sources.archive import (
     PARTITIONED,
     ArchiveFormat,
     ArchiveLayoutError,
-    append_batch,
+    append_spread,
     layout_of,
     read_archive,
     write_archive,
@@ -188,7 +188,10 @@ def merge_into_archive(
     ``batch`` has ``topic, partition, offset, value``. Offsets already
     archived are skipped, repeated deliveries are written once, and holes get
     filled. Existing files never change, so merging the same batch again
-    writes nothing. ``topics`` limits the archive scan to those topic folders.
+    writes nothing, and a merge stopped half way is completed by running it
+    again. New rows are written by ranges of offsets, so a hot partition is
+    split over many tasks. ``topics`` limits the archive scan to those topic
+    folders.
     """
     if layout_of(spark, archive_path) is None:
         existing = None
@@ -199,7 +202,7 @@ def merge_into_archive(
     fresh = batch.select("topic", "partition", "offset", "value").dropDuplicates(RECORD_KEY)
     if existing is not None:
         fresh = fresh.join(existing.distinct(), RECORD_KEY, "left_anti")
-    return append_batch(fresh, archive_path)
+    return append_spread(fresh, archive_path)
 
 
 def migrate_flat_archive(
@@ -233,4 +236,4 @@ def migrate_flat_archive(
         "offset",
         "value",
     )
-    return append_batch(rows, archive_path)
+    return append_spread(rows, archive_path)

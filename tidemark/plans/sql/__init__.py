@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state exactly.
+"""SQL (DuckDB dialect) stating the result of each job that plain SQL can state exactly.
 
 Each ``<job>.sql`` reads the input tables as views named after them.
 """

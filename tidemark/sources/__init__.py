@@ -8,6 +8,7 @@ from tidemark.sources.archive import (
     ArchiveLayoutError,
     ArchiveNotFound,
     append_batch,
+    append_spread,
     archive_count,
     check_layout,
     layout_of,
@@ -37,6 +38,7 @@ __all__ = [
     "ArchiveLayoutError",
     "ArchiveNotFound",
     "append_batch",
+    "append_spread",
     "archive_count",
     "check_layout",
     "file_stream",

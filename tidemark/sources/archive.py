@@ -221,6 +221,30 @@ def append_batch(df: DataFrame, path: str, fmt: ArchiveFormat = PARTITIONED) ->
         cached.unpersist()
 
 
+def append_spread(
+    df: DataFrame, path: str, fmt: ArchiveFormat = PARTITIONED, *, rows_per_file: int = 1_000_000
+) -> int:
+    """Append rows by ranges of offsets, several bounded files per partition; return the rows written.
+
+    For writes that are safe to repeat (merges that skip archived offsets,
+    migrations into an empty partition): a half-done commit is repaired by
+    running them again, so they need not keep one file per partition, and a
+    hot partition is split over many tasks. Writes nothing for no rows.
+    """
+    keys = ["topic", "partition", "offset"] if fmt.partitioned else ["offset"]
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if cached.isEmpty():
+            return 0
+        seen = Observation(f"archive-append-{uuid.uuid4().hex}")
+        spread = cached.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        counted = spread.observe(seen, F.count(F.lit(1)).alias("rows"))
+        write_archive(counted, path, fmt, max_records_per_file=rows_per_file)
+        return int(seen.get["rows"])
+    finally:
+        cached.unpersist()
+
+
 def archive_count(archive: DataFrame) -> DataFrame:
     """One row, ``n``: every archived record, repeats included."""
     return archive.agg(F.count(F.lit(1)).alias("n"))
