@@ -7,12 +7,14 @@ from tidemark.operators.archive_health import (
     archive_only_records,
     archive_partition_summary,
     compact_archive,
+    compaction_plan,
     merge_into_archive,
     migrate_flat_archive,
     with_file_name,
 )
 from tidemark.operators.offsets import (
     check_seek_positions,
+    ingest_lag,
     resume_flat_by_count,
     resume_offsets,
     resume_offsets_by_count,
@@ -50,9 +52,11 @@ __all__ = [
     "archive_records",
     "check_seek_positions",
     "compact_archive",
+    "compaction_plan",
     "decode_records",
     "distinct_keys_approx",
     "distinct_records",
+    "ingest_lag",
     "key_skew_top",
     "late_records",
     "latest_value_per_key",

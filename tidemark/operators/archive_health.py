@@ -237,3 +237,19 @@ def migrate_flat_archive(
         "value",
     )
     return append_spread(rows, archive_path)
+
+
+def compaction_plan(archive: DataFrame, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Per archived partition: files now, rows, distinct offsets, and files after compaction.
+
+    Compaction keeps one row per offset in files of at most ``rows_per_file``
+    rows, so ``files_after = ceil(distinct_offsets / rows_per_file)``.
+    """
+    summary = archive_partition_summary(archive)
+    return summary.select(
+        *KEYS,
+        "files",
+        "rows",
+        "distinct_offsets",
+        F.ceil(F.col("distinct_offsets") / F.lit(rows_per_file)).cast("bigint").alias("files_after"),
+    )

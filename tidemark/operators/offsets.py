@@ -111,3 +111,20 @@ def check_seek_positions(positions: DataFrame, partition_offsets: DataFrame) ->
     return positions.join(listing, KEYS, "left").select(
         "topic", "partition", "offset", status.alias("status")
     )
+
+
+def ingest_lag(archive: DataFrame, partition_offsets: DataFrame) -> DataFrame:
+    """Per broker partition: where a restart would start, the broker's end, and the lag between.
+
+    ``lag = latest_offset - start_offset`` (never below 0) counts the offsets
+    not yet archived; control markers at the end of a log count too.
+    """
+    starts = start_positions(archive, partition_offsets)
+    listing = partition_offsets.select("topic", "partition", "latest_offset").dropDuplicates(KEYS)
+    return starts.join(listing, KEYS, "inner").select(
+        "topic",
+        "partition",
+        "start_offset",
+        "latest_offset",
+        F.greatest(F.col("latest_offset") - F.col("start_offset"), F.lit(0)).alias("lag"),
+    )

@@ -49,3 +49,8 @@ def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archived partition: expected, archived, missing and unexpected rows."""
     archive = _archive(spark, tables_dir).drop("file_name")
     return reconcile.reconcile_summary(archive, records(spark, tables_dir))
+
+
+def archive_compaction_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files per archived partition now and after compaction into files of a million rows."""
+    return archive_health.compaction_plan(_archive(spark, tables_dir))

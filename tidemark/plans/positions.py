@@ -44,3 +44,10 @@ def cold_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return earliest.join(starts, ["topic", "partition"], "left").select(
         "topic", "partition", F.coalesce("start", "_first").alias("next_offset")
     )
+
+
+def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the archive is behind the broker, per broker partition."""
+    return offsets.ingest_lag(
+        table(spark, tables_dir, "archive_rows"), table(spark, tables_dir, "partition_offsets")
+    )
