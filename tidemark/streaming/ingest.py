@@ -87,7 +87,9 @@ class ArchiveIngest:
     ``state_partitions`` sets how many state stores keep the recent keys for
     removing repeated deliveries. Spark fixes it when a checkpoint is first
     used, from ``spark.sql.shuffle.partitions``; when given, that setting is
-    changed only while the query starts and then restored.
+    changed only while the query starts and then restored. The query also
+    runs no micro-batches without input: expired keys are dropped on the next
+    batch that has data.
     """
 
     spark: SparkSession
@@ -255,15 +257,20 @@ class ArchiveIngest:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(interval_ms)} milliseconds")
-        if self.state_partitions is None:
-            return writer.start()
-        key = "spark.sql.shuffle.partitions"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, str(int(self.state_partitions)))
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(int(self.state_partitions))
+        before = {k: self.spark.conf.get(k, None) for k in settings}
+        for k, v in settings.items():
+            self.spark.conf.set(k, v)
         try:
             return writer.start()
         finally:
-            self.spark.conf.set(key, before)
+            for k, v in before.items():
+                if v is None:
+                    self.spark.conf.unset(k)
+                else:
+                    self.spark.conf.set(k, v)
 
     def run_available_now(self, records: DataFrame, *, checkpoint_path: str | None = None) -> list[BatchReport]:
         """Archive everything available now, then stop; return this run's batch reports."""
