@@ -68,5 +68,6 @@ def ingest_first_run(spark: SparkSession, tables_dir: str, *, topic: str = "hote
     archive = work_dir(spark, "archive")
     stream = record_stream(spark, tables_dir).where(F.col("topic") == topic)
     cores = spark.sparkContext.defaultParallelism
-    ArchiveIngest(spark, archive, state_partitions=cores).run_available_now(stream)
+    job = ArchiveIngest(spark, archive, state_partitions=cores, topics=[topic])
+    job.run_available_now(stream)
     return read_archive(spark, archive)

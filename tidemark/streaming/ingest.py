@@ -84,6 +84,9 @@ class ArchiveIngest:
     latest) additionally limits the run to listed partitions from their
     offsets on.
 
+    ``topics`` names the topics the stream carries: recovery then reads only
+    their folders of the archive, and records of other topics are dropped.
+
     ``state_partitions`` sets how many state stores keep the recent keys for
     removing repeated deliveries. Spark fixes it when a checkpoint is first
     used, from ``spark.sql.shuffle.partitions``; when given, that setting is
@@ -100,6 +103,7 @@ class ArchiveIngest:
     seek_positions: DataFrame | None = None
     redelivery_horizon: str = "10 minutes"
     state_partitions: int | None = None
+    topics: list[str] | None = None
     batches: list[BatchReport] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -124,6 +128,8 @@ class ArchiveIngest:
         if layout_of(self.spark, self.archive_path) is None:
             return self.spark.createDataFrame([], schema)
         archive = read_archive(self.spark, self.archive_path, self.fmt)
+        if self.topics is not None:
+            archive = archive.where(F.col("topic").isin(list(self.topics)))
         starts = archive.groupBy(*KEYS).agg((F.max("offset") + F.lit(1)).alias("start"))
         return starts.checkpoint(eager=True)
 
@@ -159,6 +165,8 @@ class ArchiveIngest:
 
     def _project(self, records: DataFrame) -> DataFrame:
         decoded = decode_records(records)
+        if self.topics is not None:
+            decoded = decoded.where(F.col("topic").isin(list(self.topics)))
         if not self.fmt.partitioned:
             decoded = decoded.where(F.col("partition") == self.partition)
         arrived = decoded.select("topic", "partition", "offset", "value").withColumn(
