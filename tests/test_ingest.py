@@ -163,3 +163,10 @@ def test_kafka_options():
     assert opts["maxOffsetsPerTrigger"] == "10000"
     assert opts["kafka.group.id"] == "archive"
     assert "key.deserializer" not in opts and "auto.offset.reset" not in opts
+
+
+def test_kafka_options_by_time():
+    opts = kafka_options("broker:9092", ["a", "b"], starting_timestamp_ms=1_778_198_400_000)
+    assert opts["subscribe"] == "a,b"
+    assert opts["startingTimestamp"] == "1778198400000"
+    assert "startingOffsets" not in opts

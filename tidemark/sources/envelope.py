@@ -84,6 +84,7 @@ def kafka_options(
     topics: str | list[str],
     *,
     starting_offsets: str | Mapping[str, Mapping[int, int]] = "earliest",
+    starting_timestamp_ms: int | None = None,
     max_offsets_per_trigger: int | None = None,
     group_id: str | None = None,
     extra: Mapping[str, str] | None = None,
@@ -94,7 +95,10 @@ def kafka_options(
     deserializer is set. Spark's source never commits offsets to the broker;
     the archive itself is the record of progress. ``starting_offsets`` only
     applies to a new checkpoint, which is why the ingest also filters each batch
-    by the positions recovered from the archive.
+    by the positions recovered from the archive. ``starting_timestamp_ms``
+    starts every partition at its first offset whose record time is at or
+    after that instant (Kafka resolves it per partition); it takes precedence
+    over ``starting_offsets``.
     """
     topic_list = [topics] if isinstance(topics, str) else list(topics)
     if isinstance(starting_offsets, Mapping):
@@ -106,6 +110,9 @@ def kafka_options(
         "failOnDataLoss": "true",
         "includeHeaders": "true",
     }
+    if starting_timestamp_ms is not None:
+        opts["startingTimestamp"] = str(int(starting_timestamp_ms))
+        opts.pop("startingOffsets")
     if max_offsets_per_trigger is not None:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     if group_id is not None:
