@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import hashlib
 import json
 import os
 import time
@@ -9,7 +10,17 @@ from collections import Counter
 
 import pytest
 
-from tidemark.sources import ENVELOPE, LEGACY, PARTITIONED, file_stream, kafka_options, read_archive, write_archive
+from tests.test_archive_format import HOTELS10, HOTELS10_SHA256
+from tidemark.sources import (
+    ENVELOPE,
+    LEGACY,
+    PARTITIONED,
+    file_stream,
+    kafka_options,
+    read_archive,
+    scan_raw_lines,
+    write_archive,
+)
 from tidemark.streaming import ArchiveIngest, ingest_legacy
 
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -170,3 +181,21 @@ def test_kafka_options_by_time():
     assert opts["subscribe"] == "a,b"
     assert opts["startingTimestamp"] == "1778198400000"
     assert "startingOffsets" not in opts
+
+
+def test_golden_run_of_the_legacy_ingest(spark, scratch):
+    path = f"{scratch}/hotels10"
+    assert not os.path.exists(path)
+    job = ingest_legacy(spark, path)
+    assert job.recover_flat_start() == 0
+    s = Stream(spark, f"{scratch}/in")
+    s.add([record("hotels10", 0, i, m.encode(), key=None) for i, m in enumerate(HOTELS10)])
+    job.run_available_now(s.df(), checkpoint_path=f"{scratch}/cp")
+    assert os.path.exists(path)
+    lines = [tuple(r) for r in scan_raw_lines(spark, path).collect()]
+    assert len(lines) == 10
+    assert sorted(lines, key=lambda r: int(r[0])) == [(str(i), m) for i, m in enumerate(HOTELS10)]
+    files = glob.glob(f"{path}/part-*.csv")
+    assert len(files) == 1
+    assert hashlib.sha256(open(files[0], "rb").read()).hexdigest() == HOTELS10_SHA256
+    assert ingest_legacy(spark, path).recover_flat_start() == 10
