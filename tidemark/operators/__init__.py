@@ -27,6 +27,7 @@ from tidemark.operators.quality import (
     late_records,
     latest_value_per_key,
     legacy_unsafe_records,
+    partition_skew,
     record_quality_summary,
     redelivered_records,
     source_offset_gaps,
@@ -63,6 +64,7 @@ __all__ = [
     "legacy_unsafe_records",
     "merge_into_archive",
     "migrate_flat_archive",
+    "partition_skew",
     "project_records",
     "reconcile_archive",
     "reconcile_summary",

@@ -199,3 +199,27 @@ def latest_value_per_key(records: DataFrame, topic: str) -> DataFrame:
         F.col("_last.offset").alias("offset"),
         decode_utf8("_last.value").alias("value"),
     )
+
+
+def partition_skew(records: DataFrame) -> DataFrame:
+    """Per topic: partitions, records, and the busiest partition with its share of the records.
+
+    The busiest partition is written by one task per micro-batch, so its share
+    times the per-trigger limit bounds the largest write task. Ties go to the
+    lowest partition number.
+    """
+    per_partition = records.groupBy("topic", "partition").agg(
+        F.count_distinct("offset").cast("bigint").alias("_n")
+    )
+    return per_partition.groupBy("topic").agg(
+        F.count(F.lit(1)).cast("bigint").alias("partitions"),
+        F.sum("_n").cast("bigint").alias("records"),
+        F.max(F.struct("_n", (-F.col("partition")).alias("_neg"))).alias("_top"),
+    ).select(
+        "topic",
+        "partitions",
+        "records",
+        (-F.col("_top._neg")).cast("int").alias("busiest_partition"),
+        F.col("_top._n").alias("busiest_records"),
+        (F.col("_top._n") / F.col("records")).alias("busiest_share"),
+    )

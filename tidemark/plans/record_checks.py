@@ -49,6 +49,11 @@ def key_skew_top(spark: SparkSession, tables_dir: str, *, top: int = 5) -> DataF
     return quality.key_skew_top(records(spark, tables_dir), top)
 
 
+def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, the busiest partition and its share of the records."""
+    return quality.partition_skew(records(spark, tables_dir))
+
+
 def distinct_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct message keys per topic."""
     return quality.distinct_keys_approx(records(spark, tables_dir))
