@@ -199,3 +199,14 @@ def test_golden_run_of_the_legacy_ingest(spark, scratch):
     assert len(files) == 1
     assert hashlib.sha256(open(files[0], "rb").read()).hexdigest() == HOTELS10_SHA256
     assert ingest_legacy(spark, path).recover_flat_start() == 10
+
+
+def test_kafka_start_map_from_the_archive(spark, scratch):
+    path = f"{scratch}/archive"
+    rows = [("orders", p, o, "v") for p in (0, 1) for o in range(3 + p)]
+    write_archive(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"), path)
+    job = ArchiveIngest(spark, path)
+    assert json.loads(job.kafka_starting_offsets("orders", [0, 1, 2])) == {"orders": {"0": 3, "1": 4, "2": -2}}
+    assert job.kafka_starting_offsets("orders") == "earliest"
+    missing = ArchiveIngest(spark, f"{scratch}/missing")
+    assert missing.kafka_starting_offsets("orders", [1, 0]) == '{"orders":{"0":-2,"1":-2}}'

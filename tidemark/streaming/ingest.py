@@ -50,7 +50,7 @@ from tidemark.sources.archive import (
     read_archive,
     write_archive,
 )
-from tidemark.sources.envelope import starting_offsets_json
+from tidemark.sources.envelope import EARLIEST, starting_offsets_json
 
 KEYS = ["topic", "partition"]
 
@@ -150,16 +150,24 @@ class ArchiveIngest:
         top = archive.agg(F.max("offset")).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def kafka_starting_offsets(self, topic: str) -> str:
-        """``startingOffsets`` JSON for ``topic`` from the recovered starts.
-
-        Partitions the archive has never seen are not listed; subscribe with
-        ``"earliest"`` instead when new partitions are expected, and the
-        batch filter still drops what is archived.
+    def kafka_starting_offsets(self, topic: str, partitions: list[int] | None = None) -> str:
+        """``startingOffsets`` for ``topic``: the recovered starts, earliest (-2) elsewhere.
+
+        Spark's Kafka source needs every partition of the topic in a start
+        map, so ``partitions`` must be the broker's full list; partitions the
+        archive has not seen start at earliest. Without the list, or for a
+        topic with more than :data:`BROADCAST_START_ROWS` partitions, the
+        answer is ``"earliest"``: the batch filter then drops what is
+        archived, at the cost of reading it again. A start below the
+        broker's earliest offset makes the source fail while
+        ``failOnDataLoss`` is on; :func:`~tidemark.operators.start_positions`
+        clamps starts to a broker listing and reports such partitions.
         """
+        if partitions is None or len(partitions) > BROADCAST_START_ROWS:
+            return "earliest"
         starts = self.recover_starts().where(F.col("topic") == topic)
-        rows = starts.select("partition", "start").collect()
-        return starting_offsets_json({topic: {r["partition"]: r["start"] for r in rows}})
+        found = {r["partition"]: r["start"] for r in starts.select("partition", "start").collect()}
+        return starting_offsets_json({topic: {p: found.get(p, EARLIEST) for p in partitions}})
 
     # -- running -----------------------------------------------------------
 
