@@ -5,10 +5,13 @@ import glob
 import hashlib
 import json
 import os
+import tempfile
 import time
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.test_archive_format import HOTELS10, HOTELS10_SHA256
 from tidemark.sources import (
@@ -210,3 +213,21 @@ def test_kafka_start_map_from_the_archive(spark, scratch):
     assert job.kafka_starting_offsets("orders") == "earliest"
     missing = ArchiveIngest(spark, f"{scratch}/missing")
     assert missing.kafka_starting_offsets("orders", [1, 0]) == '{"orders":{"0":-2,"1":-2}}'
+
+
+@settings(max_examples=3, deadline=None)
+@given(
+    cuts=st.lists(st.integers(min_value=1, max_value=99), min_size=1, max_size=3, unique=True),
+    again=st.lists(st.integers(min_value=0, max_value=99), max_size=8),
+)
+def test_any_cut_points_and_restarts_give_one_clean_archive(spark, cuts, again):
+    scratch = tempfile.mkdtemp(prefix="tidemark-law-")
+    rows = log(partitions=2, n=60)
+    s = Stream(spark, f"{scratch}/in")
+    bounds = [0, *sorted(c for c in cuts if c < len(rows)), len(rows)]
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        piece = rows[a:b] + [rows[j] for j in again if a <= j < b]  # made-up redeliveries
+        if piece:
+            s.add(piece)
+        ArchiveIngest(spark, f"{scratch}/archive").run_available_now(s.df(2), checkpoint_path=f"{scratch}/cp{i}")
+    assert archive_rows(spark, f"{scratch}/archive") == decoded(rows)
