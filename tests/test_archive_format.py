@@ -151,3 +151,14 @@ def test_decode_follows_the_replacement_practice(spark):
     for i, c in enumerate(cases):
         assert got[i] == (None if c is None else c.decode("utf-8", "replace"))
     assert got[0] == "a�b"
+
+
+def test_crlf_in_the_first_value_of_a_file_survives(spark, scratch):
+    # Made-up payloads: a file whose first record holds CR LF inside its quotes.
+    vals = [(0, 'a "q"\r\nb'), (1, "x\ry"), (2, "c1\r\nc2"), (3, None), (4, "")]
+    for fmt, name in ((FLAT, "flat"), (LEGACY, "legacy")):
+        path = f"{scratch}/{name}"
+        write_archive(spark.createDataFrame(vals, "offset long, value string").coalesce(1), path, fmt)
+        back = {r["offset"]: r["value"] for r in read_archive(spark, path, fmt).collect()}
+        want = dict(vals) if fmt.exact else {**dict(vals), 4: None}
+        assert back == want, name

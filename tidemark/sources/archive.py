@@ -14,6 +14,10 @@ leading and trailing blanks and reads empty text back as null.
 ``FLAT`` is a flat directory in the exact dialect, for archives of a single
 partition that must keep values exactly.
 
+Reads name the line separator (``\n``, what Spark's writer ends lines with):
+left to detect it, a multi-line reader takes it from the start of each file
+and, when a file's first value holds ``\r\n``, rewrites that to ``\n``.
+
 Reads in the exact dialect mark null with a lone surrogate, a string that no
 decoded UTF-8 text can contain, so that no payload, not even ``\\u0001``, can
 be mistaken for null. Spark accepts such a string only through SQL escapes,
@@ -127,6 +131,7 @@ def read_archive(spark: SparkSession, path: str, fmt: ArchiveFormat = PARTITIONE
         df = (
             spark.read.schema("offset BIGINT, value STRING")
             .option("multiLine", "true")
+            .option("lineSep", "\n")
             .csv(path)
         )
         return df.select("offset", "value")
@@ -136,7 +141,7 @@ def read_archive(spark: SparkSession, path: str, fmt: ArchiveFormat = PARTITIONE
         columns += ", `topic` STRING, `partition` INT"
     spark.sql(
         f"CREATE TEMPORARY VIEW `{view}` ({columns}) USING csv OPTIONS ("
-        f"path {_sql_string(path)}, escape '\"', multiLine 'true', "
+        f"path {_sql_string(path)}, escape '\"', multiLine 'true', lineSep '\\n', "
         f"nullValue '\\uD800', mode 'FAILFAST')"
     )
     return spark.table(view).select(*fmt.columns)
