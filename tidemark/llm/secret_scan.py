@@ -185,25 +185,27 @@ def fit_secret_model(texts: DataFrame, examples: int = 1500) -> ChainField | Non
     return ChainField.fit(tagged) if any(BEGIN in tags for _, tags in tagged) else None
 
 
+def find_secrets(text: str | None, model: ChainField | None) -> list[Span]:
+    """The secrets of one text in order; the model's spans are those that overlap none of the patterns'."""
+    spans = pattern_spans(text := text or "")
+    if model:
+        spans += [(a, b, kind) for a, b, kind in model.spans(text) if not any(a < y and x < b for x, y, _ in spans)]
+    return sorted(spans, key=lambda x: (x[0], KINDS.index(x[2])))
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = 1500) -> DataFrame:
     """Secrets of each whole text: (id column, spans), a list of (start, end, kind).
 
     Positions count characters, and the end is exclusive. Spans come in order
-    of start, then kind. The model's spans are those that overlap none of the
-    patterns'. A null or empty text has no spans. Every input row gives a row;
-    other columns are ignored.
+    of start, then kind. A null or empty text has no spans. Every input row
+    gives a row; other columns are ignored.
     """
     texts = id_and_text(docs, id_col, text_col)
     model = fit_secret_model(texts, examples)
 
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        out = []
-        for text in batch["text"]:
-            spans = pattern_spans(text := text.as_py() or "")
-            if model:
-                spans += [(a, b, kind) for a, b, kind in model.spans(text) if not any(a < y and x < b for x, y, _ in spans)]
-            spans.sort(key=lambda x: (x[0], KINDS.index(x[2])))
-            out.append([{"start": a, "end": b, "kind": kind} for a, b, kind in spans])
+        found = [find_secrets(text.as_py(), model) for text in batch["text"]]
+        out = [[{"start": a, "end": b, "kind": kind} for a, b, kind in spans] for spans in found]
         spans = pa.array(out, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()})))
         yield pa.RecordBatch.from_arrays([batch["id"], spans], ["id", "spans"])
 
@@ -212,13 +214,25 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_batches(texts, make, schema).withColumnRenamed("id", id_col)
 
 
-def redact(text: str | None, spans: list, mark: str = "<secret>") -> str | None:
+def redact(text: str | None, spans: list[Span], mark: str = "<secret>") -> str | None:
     """The text with each secret, or run of overlapping ones, replaced by a mark."""
     if not spans:
         return text
     out, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            out += [text[done : span["start"]], mark]
-        done = max(done, span["end"])
+    for start, end, _ in spans:
+        if start >= done:
+            out += [text[done:start], mark]
+        done = max(done, end)
     return "".join([*out, text[done:]])
+
+
+def redact_secrets(docs: DataFrame, text_col: str = "text", examples: int = 1500) -> DataFrame:
+    """The same table with the secrets in its texts replaced by a mark. All rows and columns stay; null texts stay null."""
+    model = fit_secret_model(docs.select(docs[text_col].alias("text")), examples)
+    at = docs.columns.index(text_col)
+
+    def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        texts = [redact(text, find_secrets(text, model)) for text in (x.as_py() for x in batch.column(at))]
+        yield batch.set_column(at, text_col, pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(lambda batches: (x for batch in batches if batch.num_rows for x in make(batch)), docs.schema)
