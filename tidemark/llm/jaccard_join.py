@@ -39,6 +39,8 @@ from tidemark.llm.textarrays import mix, shingles, slices
 
 #: Other layouts tried for sets that leave too many segments empty.
 LAYOUTS = 8
+#: What indexing one small segment costs, in rows of a larger one.
+SMALL_SEGMENT_COST = 3.5
 #: Words of 64 bits in a set's parity sketch.
 SKETCH = 8
 
@@ -68,8 +70,8 @@ def bands(size: int, percent: int) -> tuple[tuple[Band, int], ...]:
         least = -(-size * percent // 100)  # of a smaller partner
         if worst and high >= least:
             largest = size * 100 // percent if high >= size else high
-            # Signatures of the smallest sets: one a segment, or for halved segments one more for each element.
-            deletions = low + (worst + 2) // 2 <= 3 * (worst + 1)
+            # Halving the segments costs a row per element more, but these match fewer strangers than small segments do.
+            deletions = high + (worst + 2) // 2 <= SMALL_SEGMENT_COST * (worst + 2)
             segments = (worst + 2) // 2 if deletions else worst + 2 + worst // 7
             found.append((Band(low, high, segments, deletions), max_difference(size, largest, percent)))
         low = high + 1

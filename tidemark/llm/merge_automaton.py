@@ -30,6 +30,9 @@ from tidemark.llm.textarrays import slices
 from tidemark.llm.wordtable import WordTable
 
 NEVER = 1 << 60
+INNER, FINAL = "inner", "final"  # a token that ends at a node of the spelling tree, the second at a word's end only
+#: How words of ASCII characters are split where a definition has the usual pattern and lower case.
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
 
 class MergeAutomaton:
@@ -39,13 +42,12 @@ class MergeAutomaton:
         model = json.loads(definition)["model"]
         self.vocab: dict[str, int] = model["vocab"]
         self.suffix: str = model.get("end_of_word_suffix") or ""
-        self.longest = max(len(x.removesuffix(self.suffix)) for x in self.vocab)
         self.merge: dict[tuple[int, int], int] = {}
         # Per token, the symbols at its last and first place over time: (the merge that ends the symbol, symbol).
         self.last = {x: [(NEVER, x)] for x in self.vocab.values()}
         self.first = {x: [(NEVER, x)] for x in self.vocab.values()}
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.tokens = dict(self.vocab)
+        self.arcs: dict[int, bool] = {}
+        unused = set()
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             u, v, made = self.vocab[left], self.vocab[right], self.vocab[left + right]
@@ -54,7 +56,14 @@ class MergeAutomaton:
                 self.last[made] = [*self.last[v][:-1], (rank, v), (NEVER, made)]
                 self.first[made] = [*self.first[u][:-1], (rank, u), (NEVER, made)]
             else:  # merging never gets to make it this way
-                self.tokens.pop(left + right, None)
+                unused.add(left + right)
+        self.spelling: dict = {}  # a tree of the tokens' characters
+        for token, k in self.vocab.items():
+            if token not in unused:
+                final, node = self.suffix and token.endswith(self.suffix), self.spelling
+                for c in token.removesuffix(self.suffix):
+                    node = node.setdefault(c, {})
+                node[FINAL if final else INNER] = k
 
     def _crossing(self, a: int, b: int) -> int | None:
         """The first merge across the border of two neighbours, or None if they stay apart."""
@@ -73,31 +82,54 @@ class MergeAutomaton:
             else:
                 j += 1
 
+    def _ahead(self, word: str, at: int) -> list[tuple[int, int]]:
+        """The tokens that the word has at a place, each after its end; the longest comes last."""
+        node, found = self.spelling, []
+        for to in range(at, len(word)):
+            node = node.get(word[to])
+            if node is None:
+                return found
+            if (token := node.get(INNER)) is not None:
+                found.append((to + 1, token))
+        if self.suffix and found and found[-1][0] == len(word):
+            found.pop()
+        if (token := node.get(FINAL)) is not None:
+            found.append((len(word), token))
+        return found
+
     def encode(self, word: str) -> list[int]:
-        """The tokens of one pre-split word."""
-        n, tokens, arcs = len(word), self.tokens, self.arcs
-        state: list[int] = [-1] * (n + 1)  # by position, the last token of the only path that ends there
-        back = [0] * (n + 1)
-        for at in range(n):
-            before = state[at]
-            for to in range(at + 1, min(n, at + self.longest) + 1):
-                token = tokens.get(word[at:to] if to < n else word[at:] + self.suffix)
-                if token is None or state[to] >= 0:
+        """The tokens of one pre-split word.
+
+        From each place the longest arc is tried first. A place from which no
+        arc leads on is left for good, so a word takes a number of steps in
+        proportion to its length.
+        """
+        n, arcs = len(word), self.arcs
+        path, closed = [], set()
+        open_arcs = [(0, self._ahead(word, 0))]
+        while True:
+            at, ahead = open_arcs[-1]
+            while ahead:
+                to, token = ahead.pop()
+                if to in closed:
                     continue
-                if at:
-                    arc = arcs.get((before, token))
-                    if arc is None:
-                        arc = arcs[before, token] = self._crossing(before, token) is None
-                        if len(arcs) > 2_000_000:
+                if path:
+                    key = path[-1] << 32 | token
+                    if (arc := arcs.get(key)) is None:
+                        if len(arcs) > 500_000:
                             arcs.clear()
+                        arc = arcs[key] = self._crossing(path[-1], token) is None
                     if not arc:
                         continue
-                state[to], back[to] = token, at
-        out = []
-        while n:
-            out.append(state[n])
-            n = back[n]
-        return out[::-1]
+                path.append(token)
+                if to == n:
+                    return path
+                open_arcs.append((to, self._ahead(word, to)))
+                break
+            else:
+                closed.add(at)
+                open_arcs.pop()
+                path.pop()
 
 
 @lru_cache(maxsize=2)
@@ -106,7 +138,9 @@ def _encoder(definition: str) -> WordTable:
     automaton, library = MergeAutomaton(definition), Tokenizer.from_str(definition)
     added = {x["content"]: x["id"] for x in json.loads(definition)["added_tokens"]}
     marks = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
-    lowered = library.normalizer is not None and library.normalizer.normalize_str("A") == "a"
+    probe = " It's 42 %-Signs, WE'LL x_y!"
+    plain = library.normalizer and [x for x, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(probe))]
+    plain = plain == ASCII_PIECES.findall(probe.lower())
     known: dict[str, list[int]] = {}
 
     def encode(piece: str) -> list[int]:
@@ -123,9 +157,8 @@ def _encoder(definition: str) -> WordTable:
     def compute(words: list[str]) -> list[list[int]]:
         out = []
         for word in words:
-            bare = word[1:]
-            if lowered and word[0] == " " and bare.isascii() and bare.isalpha():  # the common case: letters only
-                out.append(encode(bare.lower()))
+            if plain and word.isascii() and "<|" not in word and word.isprintable():
+                out.append([k for piece in ASCII_PIECES.findall(word.lower()) for k in encode(piece)])
                 continue
             ids: list[int] = []
             for k, part in enumerate(marks.split(word) if marks else [word]):
