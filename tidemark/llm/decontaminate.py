@@ -16,11 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import keep
+from tidemark.llm.frames import keep, sent_if_small
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Up to so many benchmark terms (some tens of MB) are sent to every executor.
-BROADCAST_TERMS = 1_000_000
 #: ASCII characters other than letters and digits separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -48,14 +46,11 @@ def _windows(items: DataFrame, width: int) -> DataFrame:
 def _postings(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """The index for some distinct terms: (document, at, term), a row for each place where one stands.
 
-    A term list of moderate size, which is counted here, goes to every task, so
-    that only the places found are ever moved.
+    A term list of moderate size goes to every executor, so that only the
+    places found are ever moved.
     """
-    terms = keep(terms)
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
     placed = texts.select("document", F.posexplode(split_words(F.col("text"))).alias("at", "word"))
-    return placed.select("document", "at", F.lower("word").alias("term")).join(terms, "term", "left_semi")
+    return placed.select("document", "at", F.lower("word").alias("term")).join(sent_if_small(terms), "term", "left_semi")
 
 
 def find_passages(

@@ -20,6 +20,16 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Key tables of up to so many rows (some tens of MB) are sent to every executor; larger ones are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def sent_if_small(keys: DataFrame) -> DataFrame:
+    """Compute a table of keys, and have it broadcast in joins if its counted rows are few enough."""
+    keys = keep(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
     """Only the needed columns, under fixed names, so other columns of the input can't clash."""
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *more)

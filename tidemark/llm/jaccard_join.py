@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.frames import id_and_text, keep, map_batches
+from tidemark.llm.frames import id_and_text, keep, map_batches, sent_if_small
 from tidemark.llm.textarrays import mix, shingles, slices
 
 #: Other layouts tried for sets that leave too many segments empty.
@@ -230,7 +230,7 @@ def near_duplicates(
     )
     shared = keep(shared.select("signature", "id", "low"))
     rows.sparkSession.catalog.dropTempView("signature_rows")
-    involved = shared.select("id").distinct()
+    involved = sent_if_small(shared.select("id").distinct())
     sets = keep(shingle_sets(texts.join(involved, "id", "left_semi"), width).join(leaders, "id"))
     sketches = sets.drop("elements")
 
