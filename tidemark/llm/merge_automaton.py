@@ -145,7 +145,7 @@ def _encoder(definition: str) -> WordTable:
 
     def encode(piece: str) -> list[int]:
         if (found := known.get(piece)) is None:
-            if len(known) > 200_000:
+            if len(known) > 50_000:
                 known.clear()
             found = known[piece] = automaton.encode(piece)
         return found

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes, which bounds memory; one longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

@@ -38,7 +38,7 @@ class WordTable:
         self,
         compute: Callable[[list[str]], list[Sequence[int]]],
         separator: np.ndarray = SPACE,
-        limit: int = 2_000_000,
+        limit: int = 1_000_000,
     ):
         self.compute, self.separator, self.limit = compute, separator, limit
         self._clear()
