@@ -29,7 +29,7 @@ EDGE_VALUES = [
     "tail,\\", "\\N", "r1\rr2", "\u0001", "\u0000", '"', '\\"x', " ", "\t", "😀", "x" * 12000,
 ]
 
-# Ten made-up hotel messages (unparsed, comma-separated) and the SHA-256 of the flat
+# The golden input of ten hotel messages (unparsed, comma-separated) and the SHA-256 of the flat
 # default-option archive that holds them at offsets 0 to 9.
 HOTELS10 = [
     "0,195,2,0,8803,0,3,151,1236,82",

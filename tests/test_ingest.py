@@ -133,6 +133,28 @@ def test_records_out_of_offset_order_are_kept(spark, scratch):
     assert archive_rows(spark, f"{scratch}/archive") == decoded(rows)
 
 
+def test_older_records_after_a_restart_are_kept(spark, scratch):
+    stream = Stream(spark, f"{scratch}/in")
+    stream.add([record("orders", 0, o, b"v") for o in range(20, 40)])
+    archive, checkpoint = f"{scratch}/archive", f"{scratch}/checkpoint"
+    ArchiveIngest(spark, archive).run_available_now(stream.df(), checkpoint_path=checkpoint)
+    stream.add([record("orders", 0, o, b"v") for o in range(20)])
+    ArchiveIngest(spark, archive).run_available_now(stream.df(), checkpoint_path=checkpoint)
+    found = [r["offset"] for r in read_archive(spark, archive, PARTITIONED).collect()]
+    assert sorted(found) == list(range(40))
+
+
+def test_a_copy_many_batches_later_is_not_archived_again(spark, scratch):
+    stream = Stream(spark, f"{scratch}/in")
+    for start in range(0, 50, 10):
+        stream.add([record("orders", 0, o, b"v") for o in range(start, start + 10)])
+    stream.add([record("orders", 0, o, b"v") for o in (0, 7, 50, 50)])
+    batches = ArchiveIngest(spark, f"{scratch}/archive").run_available_now(stream.df())
+    assert [b.rows for b in batches] == [10, 10, 10, 10, 10, 1]
+    found = [r["offset"] for r in read_archive(spark, f"{scratch}/archive", PARTITIONED).collect()]
+    assert sorted(found) == list(range(51))
+
+
 def test_seek_positions_limit_partitions_and_offsets(spark, scratch):
     rows = log()
     s = Stream(spark, f"{scratch}/in")
@@ -211,6 +233,8 @@ def test_kafka_start_map_from_the_archive(spark, scratch):
     job = ArchiveIngest(spark, path)
     assert json.loads(job.kafka_starting_offsets("orders", [0, 1, 2])) == {"orders": {"0": 3, "1": 4, "2": -2}}
     assert job.kafka_starting_offsets("orders") == "earliest"
+    held = {0: 9, 1: 2, 2: 5}  # the broker has dropped what partition 0 would go on with
+    assert json.loads(job.kafka_starting_offsets("orders", held)) == {"orders": {"0": 9, "1": 4, "2": -2}}
     missing = ArchiveIngest(spark, f"{scratch}/missing")
     assert missing.kafka_starting_offsets("orders", [1, 0]) == '{"orders":{"0":-2,"1":-2}}'
 

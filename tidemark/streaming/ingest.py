@@ -1,31 +1,24 @@
 """The resumable ingest: a record stream appended to the CSV archive, resumed from the archive.
 
-The archive is the only state that matters. On every start the job reads
-where each topic partition stopped (largest archived offset + 1) and filters
-every micro-batch by it, so a restart, with or without its old checkpoint,
-neither loses nor repeats records. Kafka's ``startingOffsets`` alone would not
-do: a query that restarts from a checkpoint ignores it.
-
-Repeated deliveries are removed before the sink by
-``dropDuplicatesWithinWatermark`` on ``(topic, partition, offset)``, with the
-watermark on the time each record reached the job. A key is remembered for
-``redelivery_horizon`` of processing time, so the state stays bounded, and
-since arrival time never runs backwards no record is ever dropped as late:
-records of a partition may arrive out of offset order.
+With a new checkpoint the job asks the archive where each topic partition
+stopped (largest archived offset + 1) and takes nothing below that. It saves
+these starts beside the checkpoint, and a restart on that checkpoint uses them
+again, so records that arrive out of offset order are still taken after it.
+Recovery from the archive alone needs a source in offset order: what a
+partition lacked below its largest archived offset is not read again then.
+
+No record is archived twice, however late its copy comes. The job knows the
+largest archived offset of each partition. Records above it are new. Only those
+at or below it, which are repeats, late records or a batch replayed after a
+crash, are compared with the archive itself. This needs no memory of past keys.
 
 Per micro-batch (``foreachBatch``):
 
-1. drop records below their partition's start (a join with the start table,
-   one row per partition, broadcast when its counted size is within
-   :data:`BROADCAST_START_ROWS`, else left to the planner) and,
-   optionally, records outside requested seek positions;
-2. append one CSV file per topic partition, counting the rows that came in
-   and the rows written with observations on that single write; if nothing
-   is left, no file is written, not even an empty one.
-
-The start table is materialized with ``checkpoint()`` in the session's shared
-checkpoint directory, so it is never recomputed against the archive it is
-filtering into.
+1. drop records below their partition's start and, optionally, records outside
+   requested seek positions; of copies in the batch keep one;
+2. drop records at or below the largest archived offset that the archive holds;
+3. append one CSV file per topic partition, counting the rows with an
+   observation on the write; if nothing is left, no file is written.
 """
 
 from __future__ import annotations
@@ -34,7 +27,8 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,8 +81,9 @@ class ArchiveIngest:
     ``topics`` names the topics the stream carries: recovery then reads only
     their folders of the archive, and records of other topics are dropped.
 
-    ``state_partitions`` sets how many state stores keep the recent keys for
-    removing repeated deliveries. Spark fixes it when a checkpoint is first
+    In the flat format, which doesn't say where a row came from, repeats are
+    removed if they arrive within ``redelivery_horizon``. ``state_partitions``
+    sets how many state stores keep the recent keys for that. Spark fixes it when a checkpoint is first
     used, from ``spark.sql.shuffle.partitions``; when given, that setting is
     changed only while the query starts and then restored. The query also
     runs no micro-batches without input: expired keys are dropped on the next
@@ -113,6 +108,7 @@ class ArchiveIngest:
             raise ValueError("a partitioned archive resumes by largest offset")
         self._starts: DataFrame | None = None
         self._broadcast_starts = False
+        self._archived: dict[tuple[str, int], int] = {}
         self._flat_start: int = 0
 
     # -- positions ---------------------------------------------------------
@@ -133,12 +129,22 @@ class ArchiveIngest:
         starts = archive.groupBy(*KEYS).agg((F.max("offset") + F.lit(1)).alias("start"))
         return starts.checkpoint(eager=True)
 
-    def _load_starts(self) -> None:
-        # A checkpointed table carries no size statistics, so the planner would
-        # shuffle every batch to join it. Count it once (it is materialized)
-        # and broadcast it when it is within the bound.
-        self._starts = self.recover_starts()
-        self._broadcast_starts = self._starts.count() <= BROADCAST_START_ROWS
+    def _load_starts(self, checkpoint_path: str) -> None:
+        """The starts saved with the checkpoint, or for a new one those of the archive; and what is archived by now."""
+        now = self.recover_starts()
+        self._archived = {(r["topic"], r["partition"]): r["start"] - 1 for r in now.collect()}  # a row per partition
+        saved = f"{checkpoint_path}/archive-starts"
+        try:
+            self._starts = self.spark.read.schema(now.schema).parquet(saved)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            now.coalesce(1).write.parquet(saved)
+            self._starts = self.spark.read.schema(now.schema).parquet(saved)
+        count = self._starts.count()
+        self._broadcast_starts = count <= BROADCAST_START_ROWS
+        if not count:
+            self._starts = None
 
     def recover_flat_start(self) -> int:
         """Next offset of the single partition of a flat archive (0 on a first run)."""
@@ -150,24 +156,25 @@ class ArchiveIngest:
         top = archive.agg(F.max("offset")).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def kafka_starting_offsets(self, topic: str, partitions: list[int] | None = None) -> str:
+    def kafka_starting_offsets(self, topic: str, partitions: list[int] | dict[int, int] | None = None) -> str:
         """``startingOffsets`` for ``topic``: the recovered starts, earliest (-2) elsewhere.
 
         Spark's Kafka source needs every partition of the topic in a start
-        map, so ``partitions`` must be the broker's full list; partitions the
-        archive has not seen start at earliest. Without the list, or for a
-        topic with more than :data:`BROADCAST_START_ROWS` partitions, the
-        answer is ``"earliest"``: the batch filter then drops what is
-        archived, at the cost of reading it again. A start below the
-        broker's earliest offset makes the source fail while
-        ``failOnDataLoss`` is on; :func:`~tidemark.operators.start_positions`
-        clamps starts to a broker listing and reports such partitions.
+        map, so ``partitions`` must be the broker's full list. Given as a map
+        to each partition's earliest offset, it also moves starts that the
+        broker has dropped to the first record it still holds; else such a
+        start makes the source fail while ``failOnDataLoss`` is on. Without the
+        list the answer is ``"earliest"``: the batch filter then drops what is
+        archived, at the cost of reading it again.
         """
-        if partitions is None or len(partitions) > BROADCAST_START_ROWS:
+        if partitions is None:
             return "earliest"
+        held = partitions if isinstance(partitions, dict) else {}
         starts = self.recover_starts().where(F.col("topic") == topic)
         found = {r["partition"]: r["start"] for r in starts.select("partition", "start").collect()}
-        return starting_offsets_json({topic: {p: found.get(p, EARLIEST) for p in partitions}})
+        return starting_offsets_json(
+            {topic: {p: max(found[p], held.get(p, 0)) if p in found else EARLIEST for p in partitions}}
+        )
 
     # -- running -----------------------------------------------------------
 
@@ -177,6 +184,8 @@ class ArchiveIngest:
             decoded = decoded.where(F.col("topic").isin(list(self.topics)))
         if not self.fmt.partitioned:
             decoded = decoded.where(F.col("partition") == self.partition)
+        else:
+            return decoded.select("topic", "partition", "offset", "value")
         arrived = decoded.select("topic", "partition", "offset", "value").withColumn(
             "_arrival", F.current_timestamp()
         )
@@ -187,7 +196,9 @@ class ArchiveIngest:
         )
 
     def _fresh(self, batch: DataFrame) -> DataFrame:
-        if self.fmt.partitioned:
+        if self.fmt.partitioned and self._starts is None:
+            fresh = batch
+        elif self.fmt.partitioned:
             starts = F.broadcast(self._starts) if self._broadcast_starts else self._starts
             fresh = batch.join(starts, KEYS, "left").where(
                 F.col("start").isNull() | (F.col("offset") >= F.col("start"))
@@ -205,21 +216,35 @@ class ArchiveIngest:
             self._append_flat(batch, int(batch_id))
 
     def _append_partitioned(self, batch: DataFrame, batch_id: int) -> None:
-        # One job per batch: the write. Two observations count the rows that
-        # came in and the rows written; a partitioned write of no rows
-        # creates no file, so an empty batch leaves the archive untouched.
-        arrived = Observation(f"ingest-in-{uuid.uuid4().hex}")
-        written = Observation(f"ingest-out-{uuid.uuid4().hex}")
-        incoming = batch.observe(arrived, F.count(F.lit(1)).alias("rows"))
-        out = prepare_batch(self._fresh(incoming), self.fmt).observe(
-            written, F.count(F.lit(1)).alias("rows")
+        # Copies of a record share its partition's task, so removing them takes no shuffle of its own.
+        tasks = self.spark.sparkContext.defaultParallelism
+        fresh = self._fresh(batch).repartition(tasks, *KEYS).dropDuplicates(RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ranges = fresh.groupBy(*KEYS).agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+            late = [r for r in ranges if r["low"] <= self._archived.get((r["topic"], r["partition"]), -1)]
+            out = self._not_archived(fresh, late) if late else fresh
+            rows = 0
+            if ranges:
+                written = Observation(f"ingest-out-{uuid.uuid4().hex}")
+                out = out.sortWithinPartitions(*RECORD_KEY).observe(written, F.count(F.lit(1)).alias("rows"))
+                write_archive(out, self.archive_path, self.fmt, check_layout=False)
+                rows = int(written.get["rows"])
+            for r in ranges:
+                key = r["topic"], r["partition"]
+                self._archived[key] = max(r["high"], self._archived.get(key, -1))
+            self.batches.append(BatchReport(batch_id, rows))
+        finally:
+            fresh.unpersist()
+
+    def _not_archived(self, fresh: DataFrame, late: list[Row]) -> DataFrame:
+        """Leave out records that the archive holds; only partitions with late records are looked up there."""
+        archive = read_archive(self.spark, self.archive_path, self.fmt).where(
+            F.col("topic").isin(sorted({r["topic"] for r in late}))
+            & F.col("partition").isin(sorted({r["partition"] for r in late}))
+            & (F.col("offset") >= min(r["low"] for r in late))
         )
-        write_archive(out, self.archive_path, self.fmt, check_layout=False)
-        if int(arrived.get["rows"]) == 0:
-            # No input at all: Spark ran this batch only to move the
-            # watermark and expire deduplication state.
-            return
-        self.batches.append(BatchReport(batch_id, int(written.get["rows"])))
+        left = fresh.join(archive.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        return left.repartition(self.spark.sparkContext.defaultParallelism, *KEYS)
 
     def _append_flat(self, batch: DataFrame, batch_id: int) -> None:
         # A flat write of no rows would still leave an empty file, so check
@@ -257,11 +282,11 @@ class ArchiveIngest:
         stops by itself; otherwise it triggers every ``interval_ms``.
         """
         check_layout(self.spark, self.archive_path, self.fmt)
+        checkpoint_path = checkpoint_path or work_dir(self.spark, "ingest-checkpoint")
         if self.fmt.partitioned:
-            self._load_starts()
+            self._load_starts(checkpoint_path)
         else:
             self._flat_start = self.recover_flat_start()
-        checkpoint_path = checkpoint_path or work_dir(self.spark, "ingest-checkpoint")
         writer = (
             self._project(records)
             .writeStream.foreachBatch(self._on_batch)
