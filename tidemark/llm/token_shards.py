@@ -134,7 +134,9 @@ def _table(definition: str) -> WordTable:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordTable(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return WordTable(
+        lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)], limit=2_000_000
+    )
 
 
 BLOCKS = "part int, block int, start long, n_tokens long, zeros array<long>, planes binary, doc_ids array<{id}>, doc_tokens array<long>"
