@@ -56,9 +56,9 @@ class WaveletMatrix:
             bit = (values >> (bits - 1 - k) & 1).astype(bool)
             packed = np.packbits(bit, bitorder="little")
             planes[k, : len(packed)] = packed
-            low = values[~bit]
+            low = values.compress(~bit)
             zeros[k] = len(low)
-            values = np.concatenate([low, values[bit]])
+            values = np.concatenate([low, values.compress(bit)])
         return cls(len(bit), zeros, planes)
 
     @classmethod
@@ -122,21 +122,54 @@ class WaveletMatrix:
         for k in range(len(self.zeros) - 1, -1, -1):
             bit = np.unpackbits(self.planes[k], count=self.n, bitorder="little").astype(bool)
             before = np.empty_like(out)
-            before[~bit], before[bit] = out[: self.zeros[k]], out[self.zeros[k] :]
             # what is sorted so far holds the lower bits
-            before[bit] |= out.dtype.type(1 << (len(self.zeros) - 1 - k))
+            before[np.flatnonzero(~bit)] = out[: self.zeros[k]]
+            before[np.flatnonzero(bit)] = out[self.zeros[k] :] | out.dtype.type(1 << (len(self.zeros) - 1 - k))
             out = before
         return out
 
 
+class WordEncoder:
+    """Token ids of many words at a time under a byte-level tokenizer.
+
+    Words that begin with white space and end with something else are split
+    alike in any surroundings. So they are encoded as one text, and the byte
+    lengths of the tokens tell where each word ends; other words go one by one.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        sizes = {k: len(token) for token, k in self.tokenizer.get_vocab().items()}  # a character stands for a byte
+        sizes |= {k: len(token.content.encode()) for k, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.sizes = np.zeros(max(sizes, default=0) + 1, np.int64)
+        self.sizes[list(sizes)] = list(sizes.values())
+
+    def _each(self, words: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _joined(self, words: list[str]) -> list[list[int]]:
+        ids = self._each(["".join(words)])[0]
+        token_ends = np.cumsum(self.sizes[ids])
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        last = np.searchsorted(token_ends, word_ends)
+        if last[-1] != len(ids) - 1 or (token_ends[last] != word_ends).any():
+            return self._each(words)  # the tokenizer changes texts first, so lengths say nothing
+        ends = (last + 1).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        free = [word[0] in " \t\n\x0b\x0c\r" and word[-1] != " " and word[-1].isprintable() for word in words]
+        joined = [word for word, x in zip(words, free) if x]
+        single = [word for word, x in zip(words, free) if not x]
+        found = iter(self._joined(joined) if joined else []), iter(self._each(single))
+        return [next(found[0] if x else found[1]) for x in free]
+
+
 @lru_cache(maxsize=2)
 def _table(definition: str) -> WordTable:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordTable(
-        lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)], limit=2_000_000
-    )
+    return WordTable(WordEncoder(definition), limit=2_000_000)
 
 
 BLOCKS = "part int, block int, start long, n_tokens long, zeros array<long>, planes binary, doc_ids array<{id}>, doc_tokens array<long>"

@@ -9,6 +9,7 @@ batch to the next.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -27,8 +28,10 @@ def word_starts(texts: Texts, separator: np.ndarray = SPACE) -> np.ndarray:
     start = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     back = [data[np.maximum(start - k, 0)] for k in (1, 2, 3)]
     maybe = (back[0] >= 128) & ((back[1] == 0xC2) | ((back[2] >= 0xE1) & (back[2] <= 0xE3)))
-    starts = np.union1d(start[~maybe], texts.bounds[:-1][np.diff(texts.bounds) > 0])
-    return starts.astype(np.int64)
+    first = np.zeros(len(data), dtype=bool)
+    first[start[~maybe]] = True
+    first[texts.bounds[:-1][np.diff(texts.bounds) > 0]] = True
+    return np.flatnonzero(first)
 
 
 class WordTable:
@@ -52,7 +55,7 @@ class WordTable:
 
     def _add(self, keys: np.ndarray, lists: list[Sequence[int]]) -> None:
         size = np.fromiter(map(len, lists), np.int32, len(lists))
-        flat = np.fromiter((x for found in lists for x in found), np.int32, int(size.sum()))
+        flat = np.fromiter(chain.from_iterable(lists), np.int32, int(size.sum()))
         while self.used + len(flat) > len(self.values):
             self.values = np.concatenate([self.values, np.zeros(len(self.values), np.int32)])
         self.values[self.used : self.used + len(flat)] = flat
