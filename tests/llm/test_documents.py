@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.conftest import tables_dir
 from tidemark.llm import queries
 from tidemark.llm.chat_format import render_conversations
-from tidemark.llm.decontaminate import contamination
+from tidemark.llm.decontaminate import contamination, find_near_passages
 from tidemark.llm.jaccard_join import near_duplicates, signatures
 from tidemark.llm.license_scan import NOTICES, aligned, scan_licenses
 from tidemark.llm.merge_automaton import decode_ids, encode_texts
@@ -23,7 +23,7 @@ from tidemark.llm.quality_classifier import classify_quality
 from tidemark.llm.quality_rules import apply_quality_rules, fit_rules
 from tidemark.llm.secret_scan import redact_secrets, scan_secrets
 from tidemark.llm.token_counts import count_tokens, ranked_vocabulary
-from tidemark.llm.token_shards import WaveletMatrix, document_tokens, read_token_shards, write_token_shards
+from tidemark.llm.token_shards import WaveletMatrix, WordEncoder, document_tokens, read_token_shards, write_token_shards
 
 SCHEMA = "doc_id long, text string, id string, signature string"  # two more columns whose names the operators use too
 WORDS = [f"w{k}" for k in range(400)]
@@ -209,6 +209,38 @@ def test_contamination_matches_brute_force(spark, odd):
     assert contamination(odd, empty(benchmark)).where("n_hit > 0").count() == 0
 
 
+def test_near_passages_match_brute_force(spark, odd):
+    rng = random.Random(11)
+    items = [" ".join(rng.choice(WORDS[:60]) for _ in range(n)) for n in (1, 4, 10, 14)] + ["", None, "b b a"]
+    texts = []
+    for _ in range(60):
+        words = [rng.choice(WORDS) for _ in range(25)]
+        item = (rng.choice(items) or "").split()
+        for _ in range(rng.randint(0, 6)):  # words put into the passage
+            item.insert(rng.randint(0, len(item)), rng.choice(WORDS))
+        if rng.random() < 0.3:
+            rng.shuffle(item)
+        words[rng.randrange(25) : 25] = item
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA).union(odd.where("length(text) < 1000 OR text IS NULL"))
+    benchmark = spark.createDataFrame([(k, x) for k, x in enumerate(items)], "item_id long, text string")
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+
+    windows = [(k, w[a : a + 10]) for k, x in enumerate(items) if (w := split(x)) for a in range(max(1, len(w) - 9))]
+    expected = set()
+    for row in docs.collect():
+        words = split(row["text"])
+        for item, window in windows:
+            if any(set(window) <= set(words[a : a + len(window) + 5]) for a in range(len(words))):
+                expected.add((row["doc_id"], item))
+    found = find_near_passages(docs, benchmark).select("document.id", F.explode("hits").alias("hit"))
+    assert {(r[0], r[1]) for r in found.select("id", F.explode("hit.items")).collect()} == expected
+    assert find_near_passages(empty(odd), benchmark).count() == 0
+    assert find_near_passages(odd, empty(benchmark)).count() == 0
+
+
 def test_licenses(spark, odd):
     text = "Some words.\n" + NOTICES["MIT (grant)"].replace("hereby ", "").upper() + "\nthe end. " + NOTICES["MIT"] + ". " + NOTICES["MIT"]
     docs = spark.createDataFrame(rows_of([text, "the licence of the poet"]), SCHEMA).union(odd)
@@ -263,6 +295,14 @@ def strange_texts():
     return marks + ["".join(rng.choice(ALPHABET) for _ in range(rng.randint(1, 50))) for _ in range(1500)]
 
 
+def test_words_encoded_together_match_single_ones():
+    with open(queries.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    library = Tokenizer.from_str(definition)
+    words = [x for text in strange_texts() for x in re.findall(r"[ \t\n]*[^ \t\n]+|[ \t\n]+$", text)]
+    assert WordEncoder(definition)(words) == [library.encode(x, add_special_tokens=False).ids for x in words]
+
+
 def test_unigram_counts_match_the_tokenizers_library(spark, odd):
     file = queries.tokenizer_file("piece_bpe_32k.model")
     with open(file, "rb") as f:

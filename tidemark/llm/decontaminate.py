@@ -53,6 +53,20 @@ def _postings(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return placed.select("document", "at", F.lower("word").alias("term")).join(sent_if_small(terms), "term", "left_semi")
 
 
+def _rarest_terms(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The two terms of each window that the documents have least often: (term, window, length, offset, rank)."""
+    placed = windows.select("window", "length", F.posexplode("terms").alias("offset", "word"))
+    placed = placed.select("window", "length", "offset", F.lower("word").alias("term"))
+    common = _postings(texts, placed.select("term").distinct()).groupBy("term").count()
+    rarest = Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "offset")
+    return keep(
+        placed.join(common, "term", "left")
+        .withColumn("rank", F.row_number().over(rarest))
+        .where("rank <= 2")
+        .select("term", "window", "length", "offset", "rank")
+    )
+
+
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -74,18 +88,7 @@ def find_passages(
     """
     texts = docs.select(_document(id_col, text_col), F.col(text_col).alias("text"))
     windows = keep(_windows(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")), width))
-
-    # The two rarest terms of each window, by how often the documents have them.
-    placed = windows.select("window", "length", F.posexplode("terms").alias("offset", "word"))
-    placed = placed.select("window", "length", "offset", F.lower("word").alias("term"))
-    common = _postings(texts, placed.select("term").distinct()).groupBy("term").count()
-    rarest = Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "offset")
-    anchors = keep(
-        placed.join(common, "term", "left")
-        .withColumn("rank", F.row_number().over(rarest))
-        .where("rank <= 2")
-        .select("term", "window", "length", "offset", "rank")
-    )
+    anchors = _rarest_terms(texts, windows)
 
     # Their lists, shifted to the window's start, must agree.
     starts = (
@@ -107,6 +110,56 @@ def find_passages(
     return checked.select("document", hits.alias("hits")).where(F.size("hits") > 0).dropDuplicates(["document"])
 
 
+def find_near_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    width: int = 10,
+    slack: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """Documents where all words of a benchmark window stand close together, in any order.
+
+    This also finds passages with a few words put in or moved. Close means
+    within ``slack`` more words than the window has. Returns (document, hits)
+    as ``find_passages`` does; each hit is the first such stretch around one
+    place of the window's rarest word. A word that a window repeats need only
+    stand there once. Null texts, short items and repeated ids are treated as
+    there.
+    """
+    texts = docs.select(_document(id_col, text_col), F.col(text_col).alias("text"))
+    windows = keep(_windows(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")), width))
+    anchors = _rarest_terms(texts, windows)
+
+    # The rarest term counts where the second rarest is near it.
+    reach = width + slack
+    near = Window.partitionBy("document", "window").orderBy("at").rangeBetween(-reach, reach)
+    places = (
+        _postings(texts, anchors.select("term").distinct())
+        .join(anchors.drop("offset"), "term")
+        .withColumn("both", F.max("rank").over(near) == F.least("length", F.lit(2)))
+        .where("rank = 1 AND both")
+        .select("document", "window", "at")
+        .distinct()
+        .join(windows.select("window", "terms", "length", "items"), "window")
+    )
+    places = places.groupBy("document").agg(F.collect_list(F.struct("at", "terms", "length", "items")).alias("places"))
+
+    words = split_words(F.translate("text", UPPER, LOWER))
+    checked = texts.join(places, "document").select("document", words.alias("words"), "places")
+
+    def stretch(x: Column) -> Column:
+        size = x["length"] + slack
+        starts = F.sequence(F.greatest(x["at"] - size + 1, F.lit(0)), x["at"])
+        whole = F.filter(starts, lambda s: F.size(F.array_except(x["terms"], F.slice("words", s + 1, size))) == 0)
+        return F.struct(F.get(whole, 0).alias("start"), size.alias("length"), x["items"].alias("items"))
+
+    hits = F.array_distinct(F.filter(F.transform("places", stretch), lambda x: x["start"].isNotNull()))
+    return checked.select("document", hits.alias("hits")).where(F.size("hits") > 0).dropDuplicates(["document"])
+
+
 def contamination(
     docs: DataFrame,
     benchmark: DataFrame,
