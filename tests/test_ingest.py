@@ -169,7 +169,7 @@ def test_seek_positions_limit_partitions_and_offsets(spark, scratch):
     assert archive_rows(spark, f"{scratch}/archive") == want
 
 
-def test_legacy_ingest_resumes_at_the_record_count(spark, scratch):
+def test_legacy_ingest_resumes_at_the_number_of_text_lines(spark, scratch):
     rows = [record("t", p, o, f"v{o}, with comma\nand a line".encode()) for p in (0, 1) for o in range(30)]
     path = f"{scratch}/legacy"
     old = spark.createDataFrame([(o, f"old {o}\nline") for o in range(10)], "offset long, value string")
@@ -180,7 +180,7 @@ def test_legacy_ingest_resumes_at_the_record_count(spark, scratch):
     job.run_available_now(s.df(), checkpoint_path=f"{scratch}/cp")
     back = Counter(tuple(r) for r in read_archive(spark, path, LEGACY).collect())
     want = Counter((o, f"old {o}\nline") for o in range(10)) + Counter(
-        (o, f"v{o}, with comma\nand a line") for o in range(10, 30)
+        (o, f"v{o}, with comma\nand a line") for o in range(20, 30)  # ten records of two lines each
     )
     assert back == want
     with pytest.raises(ValueError):

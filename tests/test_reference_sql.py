@@ -7,7 +7,7 @@ from tests.rows import diff, duck_rows, spark_rows
 from tidemark.plans import archive_reports, positions, record_checks, streams
 from tidemark.plans.sql import reference_sql
 
-TABLES = ["topic_records", "archive_rows", "partition_offsets", "seek_positions"]
+TABLES = ["topic_records", "archive_rows", "partition_offsets", "seek_positions", "offset_listings", "archive_commits"]
 JOBS = {
     f.__name__: f
     for module in (archive_reports, positions, record_checks, streams)

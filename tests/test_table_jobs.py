@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against brute force over the same tables."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.conftest import tables_dir
 from tests.expect import distinct_records, latest_value_per_key, load, reconcile, text
 from tests.rows import diff, spark_rows
+from tidemark.operators.messages import split_messages
 from tidemark.plans import archive_reports, record_checks, streams
 
 SCALES = ["sf0.001", "odd"]
@@ -98,3 +100,60 @@ def test_value_length_quantiles_rank_within_one_percent(spark, sf):
             assert v in xs
             assert sum(x <= v for x in xs) >= int((q - 0.01) * n)
             assert sum(x >= v for x in xs) >= int((1 - q - 0.01) * n)
+
+
+def split_fields(message):
+    """Fields of a message, or None if it is malformed."""
+    fields, at = [], 0
+    while True:
+        if message[at : at + 1] == '"':
+            field, at = "", at + 1
+            while message[at : at + 1] != '"' or message[at : at + 2] == '""':
+                if at >= len(message):
+                    return None
+                field, at = field + message[at], at + (2 if message[at] == '"' else 1)
+            at += 1
+        else:
+            end = message.find(",", at)
+            end = len(message) if end < 0 else end
+            field, at = message[at:end], end
+        fields.append(field)
+        if at == len(message):
+            return fields
+        if message[at] != ",":
+            return None
+        at += 1
+
+
+def test_messages_split_into_fields(spark):
+    rng = random.Random(2)
+    parts = ['"', '""', ",", "\n", "a", " b", "é", "\r\n", '"x"']
+    texts = ["", ",", '"', '""', '"a\n', '"a"b', "a,", "😀,b", None] + ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(800)]
+    texts.append('"' + 'long ""text"", ' * 20_000 + '"')
+    rows = spark.createDataFrame([(0, k, x) for k, x in enumerate(texts)], "partition int, offset long, value string")
+    found = {r["offset"]: r for r in split_messages(rows.union(rows)).collect()}
+    assert len(found) == len(texts)
+    for k, x in enumerate(texts):
+        assert found[k]["fields"] == (None if x is None else split_fields(x)), repr(x)[:80]
+        assert (found[k]["reason"] is None) == (x is None or split_fields(x) is not None)
+
+
+@pytest.mark.parametrize("sf", SCALES)
+def test_archive_to_table(spark, sf):
+    folder = tables_dir(sf)
+    archive = {(a["partition"], a["offset"]): a["value"] for a in load(folder, "archive_rows") if a["topic"] == "hotel-bookings"}
+    got = {(r[0], r[1]): r[2] for r in archive_reports.archive_to_table(spark, folder).collect()}
+    want = {k: None if v is None else split_fields(v) for k, v in archive.items()}
+    good = {k for k, v in want.items() if archive[k] is None or v is not None}
+    assert set(got) == good
+    assert sf == "odd" or all(got[k] == want[k] for k in good)
+
+
+@pytest.mark.parametrize("sf", SCALES)
+def test_replay_from_positions(spark, sf):
+    folder = tables_dir(sf)
+    starts = {(p["topic"], p["partition"]): p["offset"] for p in load(folder, "seek_positions")}
+    recs = distinct_records(load(folder, "topic_records"))
+    want = {k for k in recs if (start := starts.get(k[:2], -1)) != -1 and k[2] >= start}
+    rows = streams.ingest_from_positions(spark, folder).collect()
+    assert len(rows) == len(want) and {tuple(r)[:3] for r in rows} == want

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.sources.envelope import EARLIEST, LATEST
@@ -29,13 +29,14 @@ def resume_offsets_by_count(archive: DataFrame) -> DataFrame:
     return archive.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("next_offset"))
 
 
-def resume_flat_by_count(flat_archive: DataFrame, topic: str, partition: int = 0) -> DataFrame:
-    """One row ``topic, partition, next_offset`` for a flat archive, by record count.
+def resume_flat_by_count(lines: DataFrame, topic: str, partition: int = 0) -> DataFrame:
+    """One row ``topic, partition, next_offset`` for a flat archive, by its number of text lines.
 
-    Topic and partition only label the result: every record of the flat
-    archive is counted, whatever partition it came from.
+    ``lines`` comes from ``scan_raw_lines``, so a value with line breaks counts
+    several times, as older jobs counted it. Topic and partition only label the
+    result: every line is counted, whatever partition it came from.
     """
-    return flat_archive.agg(F.count(F.lit(1)).alias("next_offset")).select(
+    return lines.agg(F.count(F.lit(1)).alias("next_offset")).select(
         F.lit(topic).alias("topic"),
         F.lit(partition).cast("int").alias("partition"),
         "next_offset",
@@ -113,6 +114,65 @@ def check_seek_positions(positions: DataFrame, partition_offsets: DataFrame) ->
     )
 
 
+def sought_positions(positions: DataFrame, partition_offsets: DataFrame) -> DataFrame:
+    """``topic, partition, start_offset, status``: where a source starts each partition of the broker for a seek.
+
+    A source needs a start for every partition. One that isn't asked for starts
+    at the latest offset (``not asked``), and so does an ``invalid`` request.
+    Requests outside what the broker holds move to its first or last record;
+    ``status`` (see ``check_seek_positions``) reports them. Requests for
+    partitions that the broker doesn't list can't be part of a start map.
+    """
+    asked = check_seek_positions(positions, partition_offsets).withColumnRenamed("offset", "_asked")
+    listing = partition_offsets.select("topic", "partition", "earliest_offset", "latest_offset").dropDuplicates(KEYS)
+    start = (
+        F.when(F.col("status").isin("earliest", "ok"), F.col("_asked"))
+        .when(F.col("status") == "expired", F.col("earliest_offset"))
+        .when(F.col("status") == "beyond_end", F.col("latest_offset"))
+        .otherwise(F.lit(LATEST))
+    )
+    return listing.join(asked.dropDuplicates(KEYS), KEYS, "left").select(
+        *KEYS, start.cast("bigint").alias("start_offset"), F.coalesce("status", F.lit("not asked")).alias("status")
+    )
+
+
+def lost_offsets(archive: DataFrame, partition_offsets: DataFrame) -> DataFrame:
+    """``topic, partition, lost_from, lost_to``: offsets that the broker dropped before they were archived, ends included."""
+    listing = partition_offsets.select("topic", "partition", "earliest_offset").dropDuplicates(KEYS)
+    return (
+        resume_offsets(archive)
+        .join(listing, KEYS)
+        .where(F.col("next_offset") < F.col("earliest_offset"))
+        .select(*KEYS, F.col("next_offset").alias("lost_from"), (F.col("earliest_offset") - 1).alias("lost_to"))
+    )
+
+
+def ingest_lag_trend(listings: DataFrame, commits: DataFrame, archive: DataFrame) -> DataFrame:
+    """How far the archive was behind at each listing of the broker's offsets, and how fast it caught up.
+
+    An archive file counts from its commit on. ``archived_to`` is the next
+    offset that the committed files of the partition gave at that time, and
+    ``behind`` the records the broker still held beyond it.
+    ``caught_up_per_hour`` compares with the partition's listing before.
+    """
+    keys = ["topic", F.col("partition").cast("bigint").alias("partition")]
+    files = archive.groupBy(*keys, "file_name").agg((F.max("offset") + 1).alias("next"))
+    none = F.lit(None).cast("bigint")
+    written = files.join(commits.select("file_name", "committed_at"), "file_name").select(
+        *KEYS, F.col("committed_at").alias("at"), "next", none.alias("earliest"), none.alias("latest")
+    )
+    listed = listings.select(*keys, F.col("listed_at").alias("at"), none.alias("next"), F.col("earliest_offset").alias("earliest"), F.col("latest_offset").alias("latest"))
+    so_far = Window.partitionBy(*KEYS).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = written.unionByName(listed).withColumn("archived_to", F.max("next").over(so_far)).where("latest IS NOT NULL")
+    behind = F.greatest(F.col("latest") - F.greatest("archived_to", "earliest"), F.lit(0))  # greatest skips nulls
+    order = Window.partitionBy(*KEYS).orderBy("at")
+    hours = (F.unix_micros("at") - F.unix_micros(F.lag("at").over(order))) / F.lit(3_600_000_000.0)
+    return known.withColumn("behind", behind).select(
+        *KEYS, F.col("at").alias("listed_at"), "archived_to", "behind",
+        ((F.lag("behind").over(order) - F.col("behind")) / hours).alias("caught_up_per_hour"),
+    )
+
+
 def ingest_lag(archive: DataFrame, partition_offsets: DataFrame) -> DataFrame:
     """Per broker partition: where a restart would start, the broker's end, and the lag between.
 

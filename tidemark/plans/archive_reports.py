@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import archive_health, reconcile
+from tidemark.operators.messages import split_messages
 from tidemark.plans.tables import records, table
+from tidemark.session import work_dir
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +54,14 @@ def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile_summary(archive, records(spark, tables_dir))
 
 
+def archive_to_table(spark: SparkSession, tables_dir: str, topic: str = "hotel-bookings") -> DataFrame:
+    """The archived messages of one topic split into fields; malformed ones go to a quarantine table with the reason."""
+    path = work_dir(spark, "messages")
+    split = split_messages(_archive(spark, tables_dir).where(F.col("topic") == topic))
+    split.withColumn("malformed", F.col("reason").isNotNull()).write.partitionBy("malformed").parquet(path)
+    return spark.read.schema(split.schema.add("malformed", "boolean")).parquet(path).where("NOT malformed").select("partition", "offset", "fields")
+
+
 def archive_compaction_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files per archived partition now and after compaction into files of a million rows."""
     return archive_health.compaction_plan(_archive(spark, tables_dir))

@@ -23,6 +23,16 @@ def starting_offsets_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.starting_offsets_json(start_positions(spark, tables_dir))
 
 
+def lost_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offsets that the broker dropped before they were archived, per partition."""
+    return offsets.lost_offsets(table(spark, tables_dir, "archive_rows"), table(spark, tables_dir, "partition_offsets"))
+
+
+def ingest_lag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the archive was behind at each listing of the broker's offsets, and how fast it caught up."""
+    return offsets.ingest_lag_trend(*(table(spark, tables_dir, x) for x in ("offset_listings", "archive_commits", "archive_rows")))
+
+
 def seek_positions_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every requested start offset with a status from the broker's listing."""
     return offsets.check_seek_positions(

@@ -7,16 +7,21 @@ directory, and returns that output read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import records as ops
+from tidemark.operators.offsets import sought_positions
 from tidemark.plans.tables import record_stream, table
 from tidemark.session import work_dir
 from tidemark.sources.archive import read_archive
 from tidemark.streaming.ingest import ArchiveIngest
 from tidemark.streaming.monitor import run_records_per_window
 
+log = logging.getLogger(__name__)
+
 
 def _run_to_parquet(spark: SparkSession, stream: DataFrame, label: str) -> DataFrame:
     out = work_dir(spark, label)
@@ -63,6 +68,19 @@ def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ingest_from_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every topic from requested offsets into a new archive; other partitions give nothing."""
+    positions = table(spark, tables_dir, "seek_positions")
+    starts = sought_positions(positions, table(spark, tables_dir, "partition_offsets"))
+    for row in starts.where("status IN ('invalid', 'expired', 'beyond_end')").toLocalIterator():
+        log.warning("%s partition %s: requested start is %s; starts at %s", *(row[x] for x in ("topic", "partition", "status", "start_offset")))
+    archive = work_dir(spark, "archive")
+    # A broker source gets these starts as its option; rows are filtered too, as a checkpoint overrides the option.
+    job = ArchiveIngest(spark, archive, seek_positions=positions)
+    job.run_available_now(record_stream(spark, tables_dir))
+    return read_archive(spark, archive)
+
+
 def ingest_first_run(spark: SparkSession, tables_dir: str, *, topic: str = "hotel-searches") -> DataFrame:
     """First run of the ingest: the archive does not exist yet, so every record is archived."""
     archive = work_dir(spark, "archive")

@@ -42,6 +42,7 @@ from tidemark.sources.archive import (
     layout_of,
     prepare_batch,
     read_archive,
+    scan_raw_lines,
     write_archive,
 )
 from tidemark.sources.envelope import EARLIEST, starting_offsets_json
@@ -69,7 +70,7 @@ class ArchiveIngest:
     without archive rows starts at its first record.
 
     ``fmt=LEGACY`` writes the flat default-option archive of older jobs. It
-    reads a single ``partition`` and resumes it at the archive's record count
+    reads a single ``partition`` and resumes it at the archive's number of text lines
     (``resume="count"``, the old behaviour) or its largest offset + 1
     (``resume="max"``). It refuses to write into a partitioned archive and
     vice versa.
@@ -150,9 +151,9 @@ class ArchiveIngest:
         """Next offset of the single partition of a flat archive (0 on a first run)."""
         if layout_of(self.spark, self.archive_path) is None:
             return 0
-        archive = read_archive(self.spark, self.archive_path, self.fmt)
         if self.resume == "count":
-            return int(archive.count())
+            return scan_raw_lines(self.spark, self.archive_path).count()
+        archive = read_archive(self.spark, self.archive_path, self.fmt)
         top = archive.agg(F.max("offset")).first()[0]
         return 0 if top is None else int(top) + 1
 
@@ -330,5 +331,5 @@ class ArchiveIngest:
 def ingest_legacy(
     spark: SparkSession, archive_path: str, partition: int = 0, **kw
 ) -> ArchiveIngest:
-    """An ingest in the old flat format: one partition, resumed at the archive's record count."""
+    """An ingest in the old flat format: one partition, resumed at the archive's number of text lines."""
     return ArchiveIngest(spark, archive_path, fmt=LEGACY, resume="count", partition=partition, **kw)
