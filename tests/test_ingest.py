@@ -255,3 +255,14 @@ def test_any_cut_points_and_restarts_give_one_clean_archive(spark, cuts, again):
             s.add(piece)
         ArchiveIngest(spark, f"{scratch}/archive").run_available_now(s.df(2), checkpoint_path=f"{scratch}/cp{i}")
     assert archive_rows(spark, f"{scratch}/archive") == decoded(rows)
+
+
+def test_a_batch_takes_several_small_files(spark, scratch):
+    rows = log(partitions=1, n=60)
+    s = Stream(spark, f"{scratch}/in")
+    for k in range(0, len(rows), 10):
+        s.add(rows[k : k + 10])
+    job = ArchiveIngest(spark, f"{scratch}/archive")
+    batches = job.run_available_now(file_stream(spark, f"{scratch}/in/*/*.parquet"), checkpoint_path=f"{scratch}/cp")
+    assert len(batches) == 1
+    assert archive_rows(spark, f"{scratch}/archive") == decoded(rows)

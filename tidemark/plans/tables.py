@@ -17,16 +17,10 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "topic_records")
 
 
-def record_stream(
-    spark: SparkSession, tables_dir: str, *, max_files_per_trigger: int | None = 1
-) -> DataFrame:
+def record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered records as a stream with the envelope schema.
 
     The glob names exactly the ``topic_records`` table, which may be one
     Parquet file or a folder of them.
     """
-    return file_stream(
-        spark,
-        f"{tables_dir.rstrip('/')}/{{topic_records.parquet}}",
-        max_files_per_trigger=max_files_per_trigger,
-    )
+    return file_stream(spark, f"{tables_dir.rstrip('/')}/{{topic_records.parquet}}")

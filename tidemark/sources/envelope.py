@@ -8,7 +8,7 @@ Two sources produce it:
   connector jar must be on the classpath; :func:`kafka_options` builds its
   options and can be checked without a broker.
 * :func:`file_stream` reads envelope rows from Parquet files, oldest file first,
-  a bounded number of files per trigger. It stands in for a topic wherever no
+  a bounded number of bytes per trigger. It stands in for a topic wherever no
   broker is available, and replays a dumped topic.
 """
 
@@ -45,25 +45,31 @@ ENVELOPE = T.StructType(
 EARLIEST = -2
 LATEST = -1
 
+#: Parquet bytes that a micro-batch takes from a folder of files; it also bounds the write task of a hot partition.
+BATCH_BYTES = 4 << 30
+
 
 def file_stream(
     spark: SparkSession,
     path: str,
     *,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     schema: T.StructType = ENVELOPE,
 ) -> DataFrame:
     """Stream envelope rows from the Parquet files under ``path``.
 
     The schema is declared, never inferred. Files are taken oldest first by
-    modification time (Spark's default), at most ``max_files_per_trigger`` per
-    micro-batch, so writing one file per offset range in offset order replays a
-    topic in order. ``path`` may be a directory or a Hadoop glob; a glob such as
+    modification time (Spark's default), as many as ``max_bytes_per_trigger``
+    allows per micro-batch, or ``max_files_per_trigger`` if that is given. So
+    writing one file per offset range in offset order replays a topic in order. ``path`` may be a directory or a Hadoop glob; a glob such as
     ``dir/{records.parquet}`` streams a single file.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(int(max_bytes_per_trigger)))
     return reader.parquet(path)
 
 
