@@ -17,7 +17,8 @@ from tidemark.llm import queries
 from tidemark.llm.chat_format import render_conversations
 from tidemark.llm.decontaminate import contamination, find_near_passages
 from tidemark.llm.jaccard_join import near_duplicates, signatures
-from tidemark.llm.license_scan import NOTICES, aligned, scan_licenses
+from tidemark.llm.license_scan import aligned, scan_licenses
+from tidemark.llm.license_texts import NOTICES, TEXTS, TITLES, wordings
 from tidemark.llm.merge_automaton import decode_ids, encode_texts
 from tidemark.llm.quality_classifier import classify_quality
 from tidemark.llm.quality_rules import apply_quality_rules, fit_rules
@@ -251,6 +252,25 @@ def test_licenses(spark, odd):
     assert aligned(list("abcd"), list("xaycbd")) in ([(0, 1), (1, 4), (3, 5)], [(0, 1), (2, 3), (3, 5)])
 
 
+def test_licenses_are_told_apart(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    cases = {
+        "Released under the BSD License": ["BSD"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 4.0, this part under CC BY 4.0": ["CC-BY-NC-4.0", "CC-BY-4.0"],
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "Licensed under the Apache License, Version 2.0 or released under the MIT licence": ["Apache-2.0", "MIT"],
+        "Released under the MIT License. More words. Released under the MIT License": ["MIT", "MIT"],
+        header.format("", 2) + " x " + header.format("Lesser ", "2.1"): ["GPL-2.0", "LGPL-2.1"],
+        "This is a poem about a license, binary forms and the public domain": [],
+        **{text: [name] for name, text in TEXTS},
+        **{text: [name] for name, text, title in wordings() if title},
+    }
+    assert len(cases) == 8 + len(TEXTS) + len(TITLES)
+    found = scan_licenses(spark.createDataFrame(rows_of(cases), SCHEMA)).collect()
+    assert {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in found} == dict(enumerate(cases.values()))
+
+
 def test_secrets(spark, odd):
     rng = random.Random(8)
 

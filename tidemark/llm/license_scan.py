@@ -6,35 +6,59 @@ are matched, the longest run of matches in the same order is kept as anchors
 in the same way. The coverage is the share of the template's words that found
 a partner, so small changes of the wording lower it only a little.
 
-A template that is covered well enough leaves at most a few of its words out.
-So one of its rarest words, one more than may be missing, must stand in the
-passage, and only the surroundings of those words are aligned.
+The words that tell licences apart, such as name and version, must stand in the
+passage without a change. A passage is looked for around each place where they
+do, so every notice of a text is found. Where several wordings share these
+words, as a licence's first sentence and its whole text do, the one with the
+most matched words is reported.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.llm.frames import id_and_text, map_batches
-
-#: Usual notices of well-known licences.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT (grant)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-}
+from tidemark.llm.license_texts import wordings
 
 WORD = re.compile(r"[^\W_]+")
+MARKED = re.compile(r"\[([^]]*)\]")
+SPELLING = {"licence": "license", "licences": "licenses", "licenced": "licensed"}
+
+
+def plain_words(text: str) -> list[str]:
+    return [SPELLING.get(word, word) for word in WORD.findall(text.lower())]
+
+
+class Template(NamedTuple):
+    """A wording as words, with the runs of them (start, end) that may not vary."""
+
+    license: str
+    words: list[str]
+    fixed: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, license: str, wording: str, title: str | None = None) -> Template:
+        words = plain_words(wording)
+        if title:
+            run = plain_words(title)
+            at = next(k for k in range(len(words)) if words[k : k + len(run)] == run)
+            return cls(license, words, [(at, at + len(run))])
+        runs = [(len(plain_words(wording[: m.start()])), len(plain_words(m[1]))) for m in MARKED.finditer(wording)]
+        return cls(license, words, [(at, at + size) for at, size in runs if size])
+
+
+class Passage(NamedTuple):
+    license: str
+    coverage: float
+    matched: list[int]  # word numbers, ascending
+    fixed: list[int]  # those of them that may not vary
 
 
 def aligned(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -73,21 +97,57 @@ def aligned(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def best_match(words: list[str], places: Mapping[str, list[int]], template: list[str], percent: int) -> tuple[float, int, int] | None:
-    """The best-covered passage: (coverage, first word, end word), or None below ``percent``."""
-    size = len(template)
-    may_miss = size * (100 - percent) // 100
-    if sum(word in places for word in template) < size - may_miss:
-        return None
-    slack, best = size // 5 + 2, None
-    rare = sorted(range(size), key=lambda k: (len(places.get(template[k], ())), k))[: may_miss + 1]
-    for offset in rare:
-        for at in places.get(template[offset], ()):
-            low = max(0, at - offset - slack)
-            pairs = aligned(template, words[low : at - offset + size + slack])
-            if pairs and 100 * len(pairs) >= percent * size and (best is None or len(pairs) / size > best[0]):
-                best = len(pairs) / size, low + pairs[0][1], low + pairs[-1][1] + 1
-    return best
+def places_of(run: list[str], words: list[str], places: Mapping[str, list[int]]) -> list[int]:
+    """Where a run of words starts, ascending."""
+    rare = min(range(len(run)), key=lambda k: len(places.get(run[k], ())))
+    return [at - rare for at in places.get(run[rare], ()) if at >= rare and words[at - rare : at - rare + len(run)] == run]
+
+
+def passages(words: list[str], places: Mapping[str, list[int]], template: Template, percent: int) -> Iterator[Passage]:
+    """Every passage that covers at least ``percent`` of a template, around each place of its fixed words.
+
+    A template without fixed words leaves at most a few words out, so one of
+    its rarest words, one more than may be missing, must be there.
+    """
+    name, wording, fixed = template
+    size = len(wording)
+    slack = size // 5 + 2
+    starts = fixed[:1]
+    if not fixed:
+        rare = sorted(range(size), key=lambda k: (len(places.get(wording[k], ())), k))
+        starts = [(k, k + 1) for k in rare[: size * (100 - percent) // 100 + 1]]
+    more = None
+    for first, end in starts:
+        for at in places_of(wording[first:end], words, places):
+            if more is None:
+                more = [(a, b, places_of(wording[a:b], words, places)) for a, b in fixed[1:]]
+            pins = [(first + k, at + k) for k in range(end - first)]
+            for a, b, found in more:
+                last, expected = pins[-1][1], pins[-1][1] + a - pins[-1][0]
+                near, after = bisect_left(found, expected), bisect_right(found, last)
+                choices = [x for x in (*found[max(0, near - 1) : near + 1], *found[after : after + 1]) if x > last]
+                if not choices or abs((place := min(choices, key=lambda x: abs(x - expected))) - expected) > slack:
+                    break
+                pins += [(a + k, place + k) for k in range(b - a)]
+            else:
+                low, high = max(0, at - first - slack), min(len(words), pins[-1][1] + size - pins[-1][0] + slack)
+                edges = [(-1, low - 1), *pins, (size, high)]
+                matched = [y for _, y in pins]
+                for (a, x), (b, y) in zip(edges, edges[1:]):
+                    if b - a > 1 and y - x > 1:
+                        matched += [x + 1 + k for _, k in aligned(wording[a + 1 : b], words[x + 1 : y])]
+                if 100 * len(matched) >= percent * size:
+                    yield Passage(name, len(matched) / size, sorted(matched), [y for _, y in pins])
+
+
+def without_parts(found: list[Passage]) -> list[Passage]:
+    """Leave out passages whose fixed words belong to a passage with more matched words."""
+    kept, taken = [], set()
+    for passage in sorted(found, key=lambda x: (-len(x.matched), -x.coverage, x.license, x.matched)):
+        if not taken.issuperset(passage.fixed):
+            kept.append(passage)
+            taken.update(passage.matched)
+    return sorted(kept, key=lambda x: (x.matched[0], x.license))
 
 
 def scan_licenses(
@@ -95,28 +155,34 @@ def scan_licenses(
 ) -> DataFrame:
     """Licences of each whole text: (id column, licenses), a list of (license, coverage, start, end).
 
-    A licence is listed with its best passage if that covers at least
-    ``percent`` of its notice; start and end are character positions. Words are
-    runs of letters and digits in any case. A null or empty text has no
-    licences. Every input row gives a row; other columns are ignored.
+    Every passage that covers at least ``percent`` of a wording is listed, in
+    order of its start; start and end are character positions. ``notices`` gives
+    other wordings by name, with the words that may not vary in square brackets.
+    Words are runs of letters and digits in any case. A null or empty text has
+    no licences. Every input row gives a row; other columns are ignored.
     """
-    templates = {name: WORD.findall(text.lower()) for name, text in sorted((notices or NOTICES).items())}
-    wanted = {word for template in templates.values() for word in template}
+    templates = [Template.of(*x) for x in (notices.items() if notices else wordings())]
+    templates = [x for x in templates if x.words]
+    wanted = {word for template in templates for word in template.words}
+    # A text without any of these words has no passage, and its words need not be listed.
+    signs = {max((word for a, b in x.fixed for word in x.words[a:b]), key=len, default="") for x in templates}
+    signs |= {other for other, word in SPELLING.items() if word in signs}
+    sign = re.compile(rf"(?<![^\W_])(?:{'|'.join(sorted(signs))})(?![^\W_])" if "" not in signs else "")
     texts = id_and_text(docs, id_col, text_col)
 
     def scan(text: str) -> list[dict]:
+        if not sign.search(text.lower()):
+            return []
         spans = [m.span() for m in WORD.finditer(text)]
-        words = [text[a:b].lower() for a, b in spans]
+        words = [SPELLING.get(word, word) for word in (text[a:b].lower() for a, b in spans)]
         places: dict[str, list[int]] = {}
         for k, word in enumerate(words):
             if word in wanted:
                 places.setdefault(word, []).append(k)
-        found = []
-        for name, template in templates.items():
-            if match := best_match(words, places, template, percent):
-                coverage, first, end = match
-                found.append({"license": name, "coverage": coverage, "start": spans[first][0], "end": spans[end - 1][1]})
-        return found
+        found = without_parts([x for template in templates for x in passages(words, places, template, percent)])
+        return [
+            {"license": x.license, "coverage": x.coverage, "start": spans[x.matched[0]][0], "end": spans[x.matched[-1]][1]} for x in found
+        ]
 
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = [scan(text.as_py() or "") for text in batch["text"]]
