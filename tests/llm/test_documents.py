@@ -22,7 +22,7 @@ from tidemark.llm.license_texts import NOTICES, TEXTS, TITLES, wordings
 from tidemark.llm.merge_automaton import decode_ids, encode_texts
 from tidemark.llm.quality_classifier import classify_quality
 from tidemark.llm.quality_rules import apply_quality_rules, fit_rules
-from tidemark.llm.secret_scan import redact_secrets, scan_secrets
+from tidemark.llm.secret_scan import fit_secret_model, redact_secrets, scan_secrets
 from tidemark.llm.token_counts import count_tokens, ranked_vocabulary
 from tidemark.llm.token_shards import WaveletMatrix, WordEncoder, document_tokens, read_token_shards, write_token_shards
 
@@ -295,6 +295,13 @@ def test_secrets(spark, odd):
     assert scan_secrets(empty(odd)).count() == 0
 
 
+def test_copies_of_a_text_count_once_as_examples_of_secrets(spark):
+    texts = [f"Some prose. secret: {hashlib.sha1(bytes([k])).hexdigest()}X and chapter{k}-section3 follow" for k in range(12)]
+    once, often = (spark.createDataFrame([(x,) for x in texts * n], "text string") for n in (1, 20))
+    one, other = fit_secret_model(once, 6), fit_secret_model(often, 6)
+    assert one.names == other.names and (one.weights == other.weights).all()
+
+
 def test_chats(spark):
     turns = [(1, 0, "user", "a"), (1, 1, "bot", "b"), (2, 0, "user", "a"), (2, 1, "bot", "b"), (2, 2, "user", "c"), (3, 0, "user", "a")]
     turns += [(4, 0, "user", "a"), (4, 1, "bot", "x"), (5, 1, "bot", "x"), (5, 0, "user", "a"), (5, 0, "user", "a"), (None, 0, None, None)]

@@ -164,7 +164,7 @@ def fit_secret_model(texts: DataFrame, examples: int = 1500) -> ChainField | Non
     """Learn from what the patterns find: at most ``examples`` runs with secrets and as many without.
 
     The examples are those with the lowest hashes, so they don't depend on how
-    the table is stored. Without any secret there is nothing to learn.
+    the table is stored, and copies of a run with its surroundings count once. Without any secret there is nothing to learn.
     """
 
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -174,7 +174,7 @@ def fit_secret_model(texts: DataFrame, examples: int = 1500) -> ChainField | Non
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(x, pa.int64()) for x in columns[1:])], names)
 
     runs = map_batches(texts.select("text"), make, "context string, start long, end long, a long, b long")
-    runs = keep(runs.withColumn("hash", F.xxhash64("context", "start")))
+    runs = keep(runs.distinct().withColumn("hash", F.xxhash64("context", "start")))
     tagged = []
     for part in (runs.where("b > 0"), runs.where("b <= 0")):
         for row in part.orderBy("hash", "context").limit(examples).collect():
