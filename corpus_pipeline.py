@@ -5,8 +5,9 @@ go on, with the columns of the documents table; the last one returns token
 ids. ``run`` writes each stage's result as Parquet and reads it again for the
 next, so a failed run loses one stage at most.
 
-A row with a null id can't be matched with a verdict and stays; rows that
-repeat an id share its verdict. Empty tables pass through.
+Each stage takes a table read from Parquet files, and tells its rows apart by
+their places in these files. So every row gets its own verdict, also where ids
+are null or repeated. Empty tables pass through.
 """
 
 from __future__ import annotations
@@ -23,24 +24,40 @@ from tidemark.llm.secret_scan import redact_secrets
 from tidemark.session import work_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number for each row from its file and its place there; it is the same in every read."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_at"))
+    names = sorted(row[0] for row in placed.select("row_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(zip(names, range(len(names)))), "row_file string, file_number long")
+    key = F.shiftleft("file_number", 40) + F.col("row_at")
+    return placed.join(F.broadcast(files), "row_file").select(*docs.columns, key.alias("row_key"))
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    return keyed.join(rejected.select("row_key"), "row_key", "left_anti").drop("row_key")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    keyed = with_row_key(docs)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out("doc_id"))
-    return _without(docs, classify_quality(docs, labels).where(F.col("score") < GOOD_SCORE))
+    labels = keyed.select("doc_id", "row_key").join(labels, "doc_id").select("row_key", "quality")
+    return _without(keyed, classify_quality(keyed, labels, id_col="row_key").where(F.col("score") < GOOD_SCORE))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("component_id <> doc_id"))
+    """Of each group of near-duplicates keep the document with the smallest id; a null id comes last."""
+    keyed = with_row_key(docs)
+    groups = near_duplicates(keyed, id_col="row_key").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    return _without(docs, contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("n_hit > 0"))
+    keyed = with_row_key(docs)
+    found = contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row_key")
+    return _without(keyed, found.where("n_hit > 0"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
