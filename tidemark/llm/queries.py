@@ -17,6 +17,7 @@ from tidemark.llm.decontaminate import contamination
 from tidemark.llm.jaccard_join import near_duplicates
 from tidemark.llm.license_scan import scan_licenses
 from tidemark.llm.merge_automaton import decode_ids, encode_texts
+from tidemark.llm.personal_data import KINDS, scan_personal_data
 from tidemark.llm.quality_classifier import classify_quality
 from tidemark.llm.quality_rules import apply_quality_rules
 from tidemark.llm.secret_scan import scan_secrets
@@ -88,9 +89,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_licenses(_table(spark, tables_dir, "documents"))
 
 
-def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each document holds passwords, keys and tokens."""
-    found = scan_secrets(_table(spark, tables_dir, "documents"))
+def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the patterns' kinds, a checksum of their spans, and all spans as text."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
@@ -98,13 +98,18 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    fixed = F.filter("spans", lambda x: x["kind"] != "model")
-    return found.select(
-        "doc_id",
-        *map(count, ("assign", "access", "hex")),
-        F.sha2(listed(fixed), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+    fixed = F.filter("spans", lambda x: x["kind"].isin(*kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    return _span_digest(scan_secrets(_table(spark, tables_dir, "documents")), ("assign", "access", "hex"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail and network addresses, card and phone numbers."""
+    return _span_digest(scan_personal_data(_table(spark, tables_dir, "documents")), KINDS)
 
 
 def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
