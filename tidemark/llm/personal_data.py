@@ -87,7 +87,7 @@ def harmless(rng: random.Random) -> str:
     return rng.choice([
         f"{n(1900, 2100)}-{n(1, 13):02}-{n(1, 29):02}", f"{n(1, 29)}.{n(1, 13)}.{n(1990, 2040)}", f"{n(24):02}:{n(60):02}:{n(60):02}", f"${n(1, 999)},{n(1000):03}.{n(100):02}",
         f"{n(10)}.{n(30)}.{n(30)}", f"{n(10 ** n(1, 12))}", f"{n(1900, 2100)}", f"{n(1 << 62):x}", f"AKIA{n(1 << 60):X}", f"{n(1, 999)} {n(1, 99)}", f"password={n(1 << 60):x}", f'token = "{n(1 << 128):x}"', f"{n(1 << 160):x}", f"{n(100)}.", f"{n(3000)}-{n(3000)}",
-    ])
+    ])
 
 
 def labelled_examples(texts: DataFrame, examples: int) -> list[tuple[str, list[Span]]]:
