@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import archive_health, reconcile
+from tidemark.operators import archive_health, reconcile, repair
 from tidemark.operators.messages import split_messages
 from tidemark.plans.tables import records, table
 from tidemark.session import work_dir
+from tidemark.sources.archive import read_archive
+
+log = logging.getLogger(__name__)
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +59,16 @@ def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile_summary(archive, records(spark, tables_dir))
 
 
+def archive_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive repaired from its source, as a new version; logs what changed in each partition."""
+    archive, source = _archive(spark, tables_dir), records(spark, tables_dir)
+    for row in repair.repair_report(archive, source).where("filled + removed + corrected > 0").toLocalIterator():
+        log.info("%s partition %s: %s rows filled, %s removed, %s corrected", *row)
+    versions = work_dir(spark, "archive-versions")
+    repair.repair_archive(archive, source, versions)
+    return read_archive(spark, repair.latest_version(spark, versions))
+
+
 def archive_to_table(spark: SparkSession, tables_dir: str, topic: str = "hotel-bookings") -> DataFrame:
     """The archived messages of one topic split into fields; malformed ones go to a quarantine table with the reason."""
     path = work_dir(spark, "messages")

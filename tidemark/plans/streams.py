@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import records as ops
-from tidemark.operators.offsets import sought_positions
+from tidemark.operators.offsets import check_seek_positions
 from tidemark.plans.tables import record_stream, table
 from tidemark.session import work_dir
 from tidemark.sources.archive import read_archive
@@ -71,9 +71,9 @@ def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_from_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every topic from requested offsets into a new archive; other partitions give nothing."""
     positions = table(spark, tables_dir, "seek_positions")
-    starts = sought_positions(positions, table(spark, tables_dir, "partition_offsets"))
-    for row in starts.where("status IN ('invalid', 'expired', 'beyond_end')").toLocalIterator():
-        log.warning("%s partition %s: requested start is %s; starts at %s", *(row[x] for x in ("topic", "partition", "status", "start_offset")))
+    checked = check_seek_positions(positions, table(spark, tables_dir, "partition_offsets"))
+    for row in checked.where("status NOT IN ('earliest', 'latest', 'ok')").toLocalIterator():
+        log.warning("%s partition %s: the requested start %s is %s", *row)
     archive = work_dir(spark, "archive")
     # A broker source gets these starts as its option; rows are filtered too, as a checkpoint overrides the option.
     job = ArchiveIngest(spark, archive, seek_positions=positions)

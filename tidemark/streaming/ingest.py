@@ -10,30 +10,34 @@ partition lacked below its largest archived offset is not read again then.
 No record is archived twice, however late its copy comes. The job knows the
 largest archived offset of each partition. Records above it are new. Only those
 at or below it, which are repeats, late records or a batch replayed after a
-crash, are compared with the archive itself. This needs no memory of past keys.
+crash, are looked up in an index of archived offsets that lies beside the
+archive (:mod:`~tidemark.streaming.archive_log`). The archive itself is not read again.
 
 Per micro-batch (``foreachBatch``):
 
 1. drop records below their partition's start and, optionally, records outside
    requested seek positions; of copies in the batch keep one;
 2. drop records at or below the largest archived offset that the archive holds;
-3. append one CSV file per topic partition, counting the rows with an
-   observation on the write; if nothing is left, no file is written.
+3. append the rest as CSV files, a busy partition by several tasks, counting the rows with an
+   observation on the write; if nothing is left, no file is written;
+4. commit the batch by adding its offsets to the index.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.offset_runs import block_runs, with_block
 from tidemark.operators.records import RECORD_KEY, decode_records, seek
 from tidemark.session import work_dir
+from tidemark.sources import files
 from tidemark.sources.archive import (
     LEGACY,
     PARTITIONED,
@@ -46,12 +50,18 @@ from tidemark.sources.archive import (
     write_archive,
 )
 from tidemark.sources.envelope import EARLIEST, starting_offsets_json
+from tidemark.streaming.archive_log import LEASE_SECONDS, ArchiveLog
+
+log = logging.getLogger(__name__)
 
 KEYS = ["topic", "partition"]
 
 #: Largest start table (one row per topic partition) joined by broadcast, about 25 MB.
 BROADCAST_START_ROWS = 500_000
 
+#: Records that a write task takes at least, so that small batches leave few files.
+ROWS_PER_TASK = 20_000
+
 
 @dataclass
 class BatchReport:
@@ -80,7 +90,9 @@ class ArchiveIngest:
     offsets on.
 
     ``topics`` names the topics the stream carries: recovery then reads only
-    their folders of the archive, and records of other topics are dropped.
+    their folders of the archive, and records of other topics are dropped. While a run writes to a partitioned
+    archive, another one on the same topics ends with :class:`~tidemark.streaming.archive_log.ArchiveBusy`;
+    after a crash the next run can start once ``lease_seconds`` have passed.
 
     In the flat format, which doesn't say where a row came from, repeats are
     removed if they arrive within ``redelivery_horizon``. ``state_partitions``
@@ -100,6 +112,7 @@ class ArchiveIngest:
     redelivery_horizon: str = "10 minutes"
     state_partitions: int | None = None
     topics: list[str] | None = None
+    lease_seconds: float = LEASE_SECONDS
     batches: list[BatchReport] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -109,7 +122,7 @@ class ArchiveIngest:
             raise ValueError("a partitioned archive resumes by largest offset")
         self._starts: DataFrame | None = None
         self._broadcast_starts = False
-        self._archived: dict[tuple[str, int], int] = {}
+        self._log: ArchiveLog | None = None
         self._flat_start: int = 0
 
     # -- positions ---------------------------------------------------------
@@ -121,27 +134,17 @@ class ArchiveIngest:
         partition starts at its first record. Any other read error is raised:
         an unreadable archive must not look like a first run.
         """
-        schema = "topic STRING, partition INT, start BIGINT"
-        if layout_of(self.spark, self.archive_path) is None:
-            return self.spark.createDataFrame([], schema)
-        archive = read_archive(self.spark, self.archive_path, self.fmt)
-        if self.topics is not None:
-            archive = archive.where(F.col("topic").isin(list(self.topics)))
-        starts = archive.groupBy(*KEYS).agg((F.max("offset") + F.lit(1)).alias("start"))
-        return starts.checkpoint(eager=True)
+        return ArchiveLog(self.spark, self.archive_path, self.topics).starts().checkpoint(eager=True)
 
     def _load_starts(self, checkpoint_path: str) -> None:
-        """The starts saved with the checkpoint, or for a new one those of the archive; and what is archived by now."""
-        now = self.recover_starts()
-        self._archived = {(r["topic"], r["partition"]): r["start"] - 1 for r in now.collect()}  # a row per partition
-        saved = f"{checkpoint_path}/archive-starts"
-        try:
-            self._starts = self.spark.read.schema(now.schema).parquet(saved)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            now.coalesce(1).write.parquet(saved)
-            self._starts = self.spark.read.schema(now.schema).parquet(saved)
+        """The starts saved with the checkpoint, or for a new one those of the archive."""
+        now, saved = self._log.recover(), f"{checkpoint_path}/archive-starts"
+        while not files.exists(self.spark, f"{saved}/_SUCCESS"):
+            if files.exists(self.spark, saved):  # an earlier start ended while saving
+                saved += "-again"
+            else:
+                now.coalesce(1).write.parquet(saved)
+        self._starts = self.spark.read.schema("topic STRING, partition INT, start BIGINT").parquet(saved)
         count = self._starts.count()
         self._broadcast_starts = count <= BROADCAST_START_ROWS
         if not count:
@@ -217,35 +220,28 @@ class ArchiveIngest:
             self._append_flat(batch, int(batch_id))
 
     def _append_partitioned(self, batch: DataFrame, batch_id: int) -> None:
-        # Copies of a record share its partition's task, so removing them takes no shuffle of its own.
+        # Copies of a record share its block's task, so removing them takes no shuffle of its own.
         tasks = self.spark.sparkContext.defaultParallelism
-        fresh = self._fresh(batch).repartition(tasks, *KEYS).dropDuplicates(RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        dealt = with_block(self._fresh(batch)).repartition(tasks, *KEYS, "block")
+        fresh = dealt.dropDuplicates([*RECORD_KEY, "block"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ranges = fresh.groupBy(*KEYS).agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
-            late = [r for r in ranges if r["low"] <= self._archived.get((r["topic"], r["partition"]), -1)]
-            out = self._not_archived(fresh, late) if late else fresh
-            rows = 0
-            if ranges:
+            runs = [tuple(r) for r in block_runs(fresh).collect()]  # no more than a batch has records, mostly far fewer
+            held, rows = sum(last - first + 1 for *_, first, last in runs), 0
+            if held:
                 written = Observation(f"ingest-out-{uuid.uuid4().hex}")
-                out = out.sortWithinPartitions(*RECORD_KEY).observe(written, F.count(F.lit(1)).alias("rows"))
-                write_archive(out, self.archive_path, self.fmt, check_layout=False)
+                out = self._log.not_archived(fresh, runs).coalesce(min(tasks, -(-held // ROWS_PER_TASK)))
+                counted = out.sortWithinPartitions(*RECORD_KEY).observe(written, F.count(F.lit(1)).alias("rows"))
+                write_archive(counted, self.archive_path, self.fmt, check_layout=False)
                 rows = int(written.get["rows"])
-            for r in ranges:
-                key = r["topic"], r["partition"]
-                self._archived[key] = max(r["high"], self._archived.get(key, -1))
-            self.batches.append(BatchReport(batch_id, rows))
+            if rows:
+                self._log.commit(batch_id, runs)
+            self._report(batch_id, rows)
         finally:
             fresh.unpersist()
 
-    def _not_archived(self, fresh: DataFrame, late: list[Row]) -> DataFrame:
-        """Leave out records that the archive holds; only partitions with late records are looked up there."""
-        archive = read_archive(self.spark, self.archive_path, self.fmt).where(
-            F.col("topic").isin(sorted({r["topic"] for r in late}))
-            & F.col("partition").isin(sorted({r["partition"] for r in late}))
-            & (F.col("offset") >= min(r["low"] for r in late))
-        )
-        left = fresh.join(archive.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        return left.repartition(self.spark.sparkContext.defaultParallelism, *KEYS)
+    def _report(self, batch_id: int, rows: int) -> None:
+        self.batches.append(BatchReport(batch_id, rows))
+        log.info("batch %d: %s", batch_id, f"saved {rows} records" if rows else "nothing new to save")
 
     def _append_flat(self, batch: DataFrame, batch_id: int) -> None:
         # A flat write of no rows would still leave an empty file, so check
@@ -257,12 +253,12 @@ class ArchiveIngest:
                 return
             fresh = self._fresh(raw)
             if fresh.isEmpty():
-                self.batches.append(BatchReport(batch_id, 0))
+                self._report(batch_id, 0)
                 return
             written = Observation(f"ingest-out-{uuid.uuid4().hex}")
             out = prepare_batch(fresh, self.fmt).observe(written, F.count(F.lit(1)).alias("rows"))
             write_archive(out, self.archive_path, self.fmt, check_layout=False)
-            self.batches.append(BatchReport(batch_id, int(written.get["rows"])))
+            self._report(batch_id, int(written.get["rows"]))
         finally:
             raw.unpersist()
 
@@ -284,10 +280,23 @@ class ArchiveIngest:
         """
         check_layout(self.spark, self.archive_path, self.fmt)
         checkpoint_path = checkpoint_path or work_dir(self.spark, "ingest-checkpoint")
-        if self.fmt.partitioned:
-            self._load_starts(checkpoint_path)
-        else:
+        if not self.fmt.partitioned:
             self._flat_start = self.recover_flat_start()
+            return self._start(records, checkpoint_path, available_now, interval_ms, query_name)
+        self._log = ArchiveLog(self.spark, self.archive_path, self.topics, self.lease_seconds)
+        self._log.claim()
+        try:
+            self._load_starts(checkpoint_path)
+            query = self._start(records, checkpoint_path, available_now, interval_ms, query_name)
+        except BaseException:
+            self._log.end(failed=True)
+            raise
+        self._log.hold_while(query)
+        return query
+
+    def _start(
+        self, records: DataFrame, checkpoint_path: str, available_now: bool, interval_ms: int, query_name: str | None
+    ) -> StreamingQuery:
         writer = (
             self._project(records)
             .writeStream.foreachBatch(self._on_batch)
@@ -318,7 +327,11 @@ class ArchiveIngest:
         """Archive everything available now, then stop; return this run's batch reports."""
         first = len(self.batches)
         query = self.start(records, checkpoint_path=checkpoint_path, available_now=True)
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            if self._log:
+                self._log.finish(query)
         return self.batches[first:]
 
     def report(self) -> DataFrame:
