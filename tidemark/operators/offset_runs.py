@@ -7,7 +7,7 @@ offsets, so no task holds a whole partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import with_prior_max
@@ -20,14 +20,14 @@ BLOCK_BITS = 14
 
 def with_block(rows: DataFrame) -> DataFrame:
     """Add ``block``, the block of offsets that a row belongs to."""
-    return rows.withColumn("block", F.shiftright("offset", BLOCK_BITS))
+    return rows.selectExpr("*", f"shiftright(offset, {BLOCK_BITS}) AS block")
 
 
 def block_runs(rows: DataFrame) -> DataFrame:
     """The runs of offsets inside each block, for rows with a ``block``; copies count once, and runs end at block borders."""
-    order = Window.partitionBy(*KEYS, "block").orderBy("offset")
-    ranked = rows.select(*KEYS, "block", "offset").withColumn("island", F.col("offset") - F.dense_rank().over(order))
-    runs = ranked.groupBy(*KEYS, "block", "island").agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+    rank = "dense_rank() OVER (PARTITION BY topic, partition, block ORDER BY offset)"
+    ranked = rows.selectExpr(*KEYS, "block", f"offset - {rank} AS island", "offset")
+    runs = ranked.groupBy(*KEYS, "block", "island").agg(F.expr("min(offset) AS first_offset"), F.expr("max(offset) AS last_offset"))
     return runs.drop("block", "island")
 
 

@@ -176,7 +176,7 @@ def write_archive(
     if check_layout:
         _check_layout(df.sparkSession, path, fmt)
     writer = (
-        df.select(*fmt.columns)
+        df.selectExpr(*fmt.columns)
         .write.mode("append")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     )
