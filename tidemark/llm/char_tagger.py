@@ -176,14 +176,19 @@ class CharTagger:
     def best_tags(self, x: np.ndarray) -> np.ndarray:
         """The most likely tags by position and window (Viterbi).
 
-        A window is outside throughout if no tag's lead over outside can make
-        up for what any two moves add; only the others are decoded.
+        A tagged run gains its tags' leads over outside and what staying adds, and pays a toll for
+        entering and leaving. A window whose gains together can't pay one toll is outside
+        throughout; only the others are decoded.
         """
-        scores, moves = self.scores(x), self.w["moves"]
+        scores, moves = self.scores(x), self.w["moves"] - self.w["moves"][0, 0]
         out = np.zeros(x.shape, np.int8)
-        gain = max(0.0, float((moves - moves[0, 0]).max()), float((self.w["first"] - self.w["first"][0]).max()))
-        lead = scores[:, 1:].max(axis=1) - scores[:, 0]
-        busy = np.flatnonzero((lead + 2 * gain > 0).any(axis=0))
+        stay = float(moves[1:, 1:].max())
+        enter = np.maximum(moves[0, 1:], self.w["first"][1:] - self.w["first"][0]).max()
+        toll = stay - float(enter) - max(0.0, float(moves[1:, 0].max()))
+        gains = scores[:, 1:].max(axis=1)
+        gains -= scores[:, 0]
+        gains += np.float32(stay)
+        busy = np.flatnonzero(np.maximum(gains, 0, out=gains).sum(axis=0) > toll)
         if not len(busy):
             return out
         scores = scores[:, :, busy].transpose(0, 2, 1)
