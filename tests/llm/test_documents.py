@@ -146,8 +146,51 @@ def test_rule_accuracies_follow_agreement():
     accuracy = np.array([0.95, 0.9, 0.85, 0.7])
     votes = np.where(rng.random((len(good), 4)) < accuracy, 1, -1) * np.where(good, 1, -1)[:, None]
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    share, found = fit_rules(patterns, counts)
-    assert abs(share - 0.8) < 0.03 and np.abs(found - accuracy).max() < 0.03
+    share, (bad, fine) = fit_rules(patterns, counts)
+    assert abs(share - 0.8) < 0.03
+    assert np.abs(bad[:, 0] - accuracy).max() < 0.03 and np.abs(fine[:, 2] - accuracy).max() < 0.03
+
+
+def plain_verdicts(patterns, counts):
+    """The same estimate with loops over texts' patterns."""
+    first = {True: (0.02, 0.6, 0.38), False: (0.4, 0.5, 0.1)}
+    n, share = len(patterns[0]), 0.8
+    chance = {c: [list(first[c]) for _ in range(n)] for c in first}
+
+    def good(p):
+        g, b = share, 1 - share
+        for r, v in enumerate(p):
+            g, b = g * chance[True][r][v + 1], b * chance[False][r][v + 1]
+        return g / (g + b)
+
+    for _ in range(200):
+        own = [good(p) for p in patterns]
+        new = {}
+        for c in first:
+            weight = [k * (g if c else 1 - g) for g, k in zip(own, counts)]
+            new[c] = [[(sum(w for w, p in zip(weight, patterns) if p[r] == v - 1) + 10 * first[c][v]) / (sum(weight) + 10) for v in range(3)] for r in range(n)]
+        for good_rule, bad_rule in zip(new[True], new[False]):
+            good_rule[0], bad_rule[2] = min(good_rule[0], bad_rule[0]), min(bad_rule[2], good_rule[2])
+            for x in (good_rule, bad_rule):
+                x[1] = 1 - x[0] - x[2]
+        share = (sum(g * k for g, k in zip(own, counts)) + 8) / (sum(counts) + 10)
+        chance = new
+    return [good(p) >= 0.5 for p in patterns]
+
+
+def test_verdicts_match_plain_python_and_silent_texts_stay(spark):
+    docs = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet")
+    judged = apply_quality_rules(docs)
+    names = [x for x in judged.columns if x.startswith("vote_")]
+    rows = judged.select("doc_id", "base_failed", "kept", *names).collect()
+    seen = Counter(tuple(r[x] for x in names) for r in rows)
+    verdict = dict(zip(seen, plain_verdicts(list(seen), list(seen.values()))))
+    assert all(r["kept"] == (not r["base_failed"] and verdict[tuple(r[x] for x in names)]) for r in rows)
+    silent = {r["doc_id"] for r in rows if not r["base_failed"] and not any(r[x] for x in names)}
+    assert silent and all(r["kept"] for r in rows if r["doc_id"] in silent)
+    never_for = [r["doc_id"] for r in rows if all(r[x] <= 0 for x in names)]
+    alone = {r["doc_id"]: r["kept"] for r in apply_quality_rules(docs.where(F.col("doc_id").isin(never_for))).collect()}
+    assert all(alone[k] for k in silent)
 
 
 def test_wavelet_matrix():

@@ -1,10 +1,11 @@
 """Quality rules that vote, weighed by how accurate they turn out to be.
 
 Each rule looks at one property of a text and votes for keeping it, against,
-or abstains. No rule decides alone. The accuracy of every rule is estimated
+or abstains. No rule decides alone. How accurate each rule is gets estimated
 without labels, by expectation-maximisation over how the rules agree and
 differ across the corpus: given a guess of which texts are good, count how
-often each rule is right; given these accuracies, guess again. A text
+often each rule votes for, votes against and abstains among good and among bad texts; given these chances,
+guess again. As most rules only know faults, their silence speaks for a text. A text
 is kept if its probability of being good is at least one half.
 
 The corpus enters only as the number of texts per vote pattern, which is
@@ -37,31 +38,42 @@ RULES: Mapping[str, tuple[str, float | None, float]] = {
 }
 
 
+#: Chances of a vote against, an abstention and a vote for, that each rule starts with: among bad texts, and among good ones.
+FIRST_GUESS = np.array([[0.4, 0.5, 0.1], [0.02, 0.6, 0.38]])
+
+
 def fit_rules(patterns: np.ndarray, counts: np.ndarray, rounds: int = 500) -> tuple[float, np.ndarray]:
-    """The share of good texts, and each rule's accuracy: how often its votes are right.
+    """The share of good texts, and the chance of each vote by class (bad, good), rule and vote (against, none, for).
 
-    ``patterns`` has a row of votes (-1, 0 or 1) per pattern. All rules start at
-    80 percent. Accuracies are smoothed by ten votes at that rate, and stay
-    above one half, as a rule is written to be right more often than not.
-    Abstentions say nothing.
+    ``patterns`` has a row of votes (-1, 0 or 1) per pattern. The chances are smoothed by ten texts of each
+    class that vote as in ``FIRST_GUESS``. A rule never votes against good texts more often than
+    against bad ones, nor for bad ones more often than for good ones, so the classes can't change places.
     """
-    share, accuracy = 0.5, np.full(patterns.shape[1], 0.8)
+    cast = (patterns[:, :, None] == np.array([-1, 0, 1])).astype(float)
+    share, chances = 0.8, np.repeat(FIRST_GUESS[:, None], patterns.shape[1], axis=1)
     for _ in range(rounds):
-        good = posterior(patterns, share, accuracy)
-        right = np.where(patterns == 1, good[:, None], 1 - good[:, None]) * (patterns != 0)
-        voted = (counts[:, None] * (patterns != 0)).sum(axis=0)
-        new = np.clip(((counts[:, None] * right).sum(axis=0) + 8) / (voted + 10), 0.55, 0.9999)
-        share = (counts @ good + 1) / (counts.sum() + 2)
-        done = np.abs(new - accuracy).max() < 1e-9
-        accuracy = new
+        good = posterior(patterns, share, chances)
+        weight = np.stack([1 - good, good]) * counts
+        new = np.einsum("cp,prv->crv", weight, cast) + 10 * FIRST_GUESS[:, None]
+        new /= weight.sum(axis=1)[:, None, None] + 10
+        new[1, :, 0], new[0, :, 2] = np.minimum(new[1, :, 0], new[0, :, 0]), np.minimum(new[0, :, 2], new[1, :, 2])
+        new[:, :, 1] = 1 - new[:, :, 0] - new[:, :, 2]
+        share = (weight[1].sum() + 8) / (counts.sum() + 10)
+        done = np.abs(new - chances).max() < 1e-9
+        chances = new
         if done:
             break
-    return share, accuracy
+    return share, chances
+
+
+def evidence(chances: np.ndarray) -> np.ndarray:
+    """How much each vote (against, none, for) of each rule adds to the log-odds of a good text."""
+    return np.log(np.maximum(chances[1], 1e-9) / np.maximum(chances[0], 1e-9))
 
 
-def posterior(patterns: np.ndarray, share: float, accuracy: np.ndarray) -> np.ndarray:
+def posterior(patterns: np.ndarray, share: float, chances: np.ndarray) -> np.ndarray:
     """Probability of a good text for each vote pattern."""
-    odds = np.log(share / (1 - share)) + patterns @ np.log(accuracy / (1 - accuracy))
+    odds = np.log(share / (1 - share)) + evidence(chances)[np.arange(patterns.shape[1]), patterns + 1].sum(axis=1)
     return 1 / (1 + np.exp(-odds))
 
 
@@ -81,9 +93,9 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     names = [f"vote_{name}" for name in RULES]
     judged = keep(counts.select("*", failed.alias("base_failed"), *votes))
     seen = judged.groupBy(names).count().toPandas()  # at most 3^8 rows
-    share, accuracy = fit_rules(seen[names].to_numpy(), seen["count"].to_numpy())
+    share, chances = fit_rules(seen[names].to_numpy(), seen["count"].to_numpy())
     odds = F.lit(float(np.log(share / (1 - share))))
-    for name, weight in zip(names, np.log(accuracy / (1 - accuracy)).tolist()):
-        odds += weight * F.col(name)
+    for name, (against, none, votes_for) in zip(names, evidence(chances).tolist()):
+        odds += F.when(F.col(name) < 0, against).when(F.col(name) > 0, votes_for).otherwise(none)
     judged = judged.withColumn("p_good", 1 / (1 + F.exp(-odds)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5)).withColumnRenamed("id", id_col)
