@@ -36,11 +36,15 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: str) -> Data
 
 
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply a function to each Arrow batch of a table; partitions without rows are fine."""
+    """Apply a function to each Arrow batch of a table; partitions without rows are fine.
+
+    Python workers live on after a task, so it gives back the memory that Arrow keeps for later batches.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield from make(batch)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
