@@ -7,7 +7,7 @@ import time
 from collections import Counter
 
 from tidemark.sources import ENVELOPE, file_stream
-from tidemark.streaming import run_records_per_window
+from tidemark.streaming import WindowCounts, monitor, run_records_per_window
 
 T0 = dt.datetime(2026, 5, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -36,3 +36,19 @@ def test_counts_every_record_once_late_ones_included(spark, scratch):
     for _, _, topic, _, _, t, _, _ in rows:
         want[(topic, t.replace(second=0, microsecond=0))] += 1
     assert got == want
+
+
+def test_a_copy_counts_once_after_a_restart_and_a_merge(spark, scratch, monkeypatch):
+    monkeypatch.setattr(monitor, "FAN_IN", 3)
+    rows = [(b"k", b"v", "t", 0, o, T0 + dt.timedelta(seconds=25 * (o * 7 % 40)), 0, None) for o in range(40)]  # made up, times out of order
+    table = spark.createDataFrame(rows, ENVELOPE)
+    counts = WindowCounts(spark, f"{scratch}/out")
+    for low, high in ((10, 20), (0, 12), (25, 40), (5, 30), (0, 40)):
+        counts.add(table.where(f"offset >= {low} AND offset < {high}"))
+    again = WindowCounts(spark, f"{scratch}/out")
+    assert len(again.parts) < 5 and again.parts == counts.parts
+    again.add(table.union(table))
+    want = Counter(r[5].replace(second=0) for r in rows)
+    assert {r["window_start"].replace(tzinfo=dt.timezone.utc): r["records"] for r in again.counts().collect()} == want
+    again.add(table.where("false"))
+    assert WindowCounts(spark, f"{scratch}/none").counts().count() == 0

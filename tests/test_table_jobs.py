@@ -9,6 +9,7 @@ from tests.conftest import tables_dir
 from tests.expect import distinct_records, latest_value_per_key, load, reconcile, text
 from tests.rows import diff, spark_rows
 from tidemark.operators.messages import split_messages
+from tidemark.operators.records import from_first_sought, seek
 from tidemark.plans import archive_reports, record_checks, streams
 
 SCALES = ["sf0.001", "odd"]
@@ -157,3 +158,15 @@ def test_replay_from_positions(spark, sf):
     want = {k for k in recs if (start := starts.get(k[:2], -1)) != -1 and k[2] >= start}
     rows = streams.ingest_from_positions(spark, folder).collect()
     assert len(rows) == len(want) and {tuple(r)[:3] for r in rows} == want
+
+
+def test_a_seek_gives_its_source_the_smallest_starts(spark, scratch):
+    rows = spark.range(1000).selectExpr("if(id % 2 = 0, 'a', 'b') AS topic", "int(id % 4) AS partition", "id AS offset", "id AS value")
+    rows.write.parquet(f"{scratch}/records")
+    made = spark.read.parquet(f"{scratch}/records")
+    positions = spark.createDataFrame([("a", 0, 900), ("a", 2, 950), ("b", 1, -1), ("none", 0, -2)], "topic string, partition int, offset long")
+    near = from_first_sought(made, positions)
+    assert "GreaterThanOrEqual(offset,900)" in near._jdf.queryExecution().toString()
+    assert near.count() == 50 and seek(near, positions).exceptAll(seek(made, positions)).count() == 0
+    assert seek(near, positions).count() == seek(made, positions).count() == 25 + 13
+    assert from_first_sought(made, positions.where("false")).count() == 0

@@ -36,25 +36,18 @@ def with_file_name(archive: DataFrame, root: str) -> DataFrame:
 def archive_duplicates(archive: DataFrame) -> DataFrame:
     """Offsets archived more than once: copies, files holding them, distinct values.
 
-    Null counts as one value; values compare exactly.
+    Null counts as one value, apart from empty text.
     """
+    # Values are told apart by their SHA-256, so no payload is shuffled.
+    values = archive.select(*RECORD_KEY, "file_name", F.unhex(F.sha2("value", 256)).alias("value"))
     return (
-        archive.groupBy(*RECORD_KEY)
+        values.groupBy(*RECORD_KEY)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("file_name").alias("files"),
-            (
-                F.count_distinct("value")
-                + F.max(F.col("value").isNull().cast("int"))
-            ).alias("distinct_values"),
+            (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"),
         )
         .where(F.col("copies") >= 2)
-        .select(
-            *RECORD_KEY,
-            F.col("copies").cast("bigint"),
-            F.col("files").cast("bigint"),
-            F.col("distinct_values").cast("bigint"),
-        )
     )
 
 

@@ -59,25 +59,29 @@ def legacy_unsafe_records(records: DataFrame) -> DataFrame:
 def record_quality_summary(records: DataFrame) -> DataFrame:
     """Per topic partition: deliveries, records, and per-record counts of nulls, empties,
     invalid UTF-8, line breaks and null keys, with the largest payload in bytes."""
-    per_record = records.groupBy(*RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("_deliveries"),
-        F.any_value("value").alias("_v"),
-        F.max(F.col("key").isNull().cast("int")).alias("_null_key"),
+    # Payloads are measured where they are read, so only these small columns are shuffled.
+    v = F.col("value")
+    flags = {
+        "null_values": v.isNull(),
+        "empty_values": byte_length(v) == 0,
+        "invalid_values": v.isNotNull() & ~is_valid_utf8(v),
+        "multiline_values": has_line_break(v),
+        "null_keys": F.col("key").isNull(),
+    }
+    measured = records.select(
+        *RECORD_KEY,
+        F.coalesce(byte_length(v), F.lit(0)).cast("bigint").alias("max_value_bytes"),
+        *(F.coalesce(flag, F.lit(False)).cast("bigint").alias(name) for name, flag in flags.items()),
+    )
+    columns = [*flags, "max_value_bytes"]
+    per_record = measured.groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("deliveries"), *(F.max(name).alias(name) for name in columns)
     )
-    v = F.col("_v")
-
-    def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
     return per_record.groupBy(*KEYS).agg(
-        F.sum("_deliveries").cast("bigint").alias("deliveries"),
-        F.count(F.lit(1)).cast("bigint").alias("records"),
-        n(v.isNull()).alias("null_values"),
-        n(byte_length(v) == 0).alias("empty_values"),
-        n(v.isNotNull() & ~is_valid_utf8(v)).alias("invalid_values"),
-        n(has_line_break(v)).alias("multiline_values"),
-        F.sum("_null_key").cast("bigint").alias("null_keys"),
-        F.coalesce(F.max(byte_length(v)), F.lit(0)).cast("bigint").alias("max_value_bytes"),
+        F.sum("deliveries").alias("deliveries"),
+        F.count(F.lit(1)).alias("records"),
+        *(F.sum(name).alias(name) for name in flags),
+        F.max("max_value_bytes").alias("max_value_bytes"),
     )
 
 

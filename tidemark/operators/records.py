@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import decode_utf8
@@ -12,6 +13,9 @@ from tidemark.sources.envelope import EARLIEST, LATEST
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
+#: A seek over more topics than this gives its source no conditions; so many would cost more than they save.
+PUSHED_TOPICS = 100
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text, invalid sequences as U+FFFD; null stays null.
@@ -55,6 +59,8 @@ def seek(records: DataFrame, positions: DataFrame) -> DataFrame:
     none, since nothing arrives after the start of a bounded stream. Works on
     streams too, as a stream-static join: a restarted query ignores its
     source's start offsets, so filtering rows is what makes a seek hold.
+
+    Put :func:`from_first_sought` before it to spare a stream's source the rest.
     """
     starts = positions.select(
         "topic", "partition", F.col("offset").alias("_seek")
@@ -65,6 +71,21 @@ def seek(records: DataFrame, positions: DataFrame) -> DataFrame:
     return records.join(starts, ["topic", "partition"], "inner").where(keep).drop("_seek")
 
 
+def from_first_sought(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Leave out topics that a seek doesn't name, and records below the smallest start it asks of their topic.
+
+    These are plain conditions, which Spark hands to the source: Parquet files
+    and row groups that lie below all starts are not read. :func:`seek` does the
+    exact part. With very many topics every record passes.
+    """
+    asked = positions.where(F.col("offset") != F.lit(LATEST)).groupBy("topic").agg(F.min("offset").alias("low"))
+    lows = asked.where("topic IS NOT NULL").limit(PUSHED_TOPICS + 1).collect()
+    if len(lows) > PUSHED_TOPICS:
+        return records
+    each = [(F.col("topic") == r["topic"]) & (F.col("offset") >= r["low"]) for r in lows]
+    return records.where(reduce(Column.__or__, each, F.lit(False)))
+
+
 def seek_by_time(records: DataFrame, start_time: dt.datetime | str) -> DataFrame:
     """Records from each partition's first offset whose time is at or after ``start_time``.
 

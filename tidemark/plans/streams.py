@@ -54,7 +54,7 @@ def project_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seek_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream started at requested offsets: listed partitions only, from their offset on."""
     positions = table(spark, tables_dir, "seek_positions")
-    sought = ops.seek(record_stream(spark, tables_dir), positions)
+    sought = ops.seek(ops.from_first_sought(record_stream(spark, tables_dir), positions), positions)
     return _run_to_parquet(
         spark, sought.select("topic", "partition", "offset", "value"), "sought"
     )

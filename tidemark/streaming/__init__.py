@@ -1,13 +1,12 @@
 """Structured Streaming jobs: the resumable archive ingest and the volume monitor."""
 
 from tidemark.streaming.ingest import ArchiveIngest, BatchReport, ingest_legacy
-from tidemark.streaming.monitor import records_per_window, run_records_per_window, write_complete
+from tidemark.streaming.monitor import WindowCounts, run_records_per_window
 
 __all__ = [
     "ArchiveIngest",
     "BatchReport",
     "ingest_legacy",
-    "records_per_window",
+    "WindowCounts",
     "run_records_per_window",
-    "write_complete",
 ]

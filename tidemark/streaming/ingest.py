@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.offset_runs import block_runs, with_block
-from tidemark.operators.records import RECORD_KEY, decode_records, seek
+from tidemark.operators.records import RECORD_KEY, decode_records, from_first_sought, seek
 from tidemark.session import work_dir
 from tidemark.sources import files
 from tidemark.sources.archive import (
@@ -183,6 +183,8 @@ class ArchiveIngest:
     # -- running -----------------------------------------------------------
 
     def _project(self, records: DataFrame) -> DataFrame:
+        if self.seek_positions is not None:
+            records = from_first_sought(records, self.seek_positions)
         decoded = decode_records(records)
         if self.topics is not None:
             decoded = decoded.where(F.col("topic").isin(list(self.topics)))
