@@ -356,6 +356,22 @@ def test_chats(spark):
     assert render_conversations(empty(table)).count() == 0
 
 
+def test_chats_match_a_comparison_of_all_logs(spark):
+    rng = random.Random(21)  # made-up logs of few words, so that many are prefixes of others
+    logs = {k: [(rng.choice(["user", "bot", None]), rng.choice(["a", "", None])) for _ in range(rng.randint(1, 4))] for k in range(150)}
+    rows = [(k, 3 * at, *said) for k, log in logs.items() for at, said in enumerate(log)] + [(None, 0, "user", "a")] * 3
+    found = render_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    ends = {k for k, log in logs.items() if not any(o[: len(log)] == log and (len(o) > len(log) or j < k) for j, o in logs.items())}
+    assert sorted(r["conv_id"] for r in found if r["conv_id"] is not None) == sorted(ends)
+    assert [r["text"] for r in found if r["conv_id"] is None] == ["<|im_start|>user\na<|im_end|>\n"] * 3
+
+
+def test_a_chat_of_very_many_turns(spark):
+    log = spark.range(100_000).selectExpr("7 AS conv_id", "int(id) AS turn", "'user' AS role", "string(id) AS text")
+    found = render_conversations(log.union(log.where("turn < 60000").withColumn("conv_id", F.lit(1)))).collect()
+    assert [(r["conv_id"], r["n_turns"], r["text"].count("<|im_start|>")) for r in found] == [(7, 100_000, 100_000)]
+
+
 ALPHABET = "abtheinABΣςéß'’ś́   　\n\t12½▁aaİ中文😀\x1c\x85!!\"$"
 
 
