@@ -324,13 +324,16 @@ def test_secrets(spark, odd):
     mixed = [made_up("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", 36) for _ in range(41)]
     texts = [f'plain words and token = "{a}" then version2-of-page12 more' for a in keys]
     texts += [f"Some prose. secret: {a} and chapter12-section3 follow" for a in mixed[:40]]
+    letters = made_up("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz", 36)
     texts += [f"the access key {mixed[40]} is here", "PASSWORD='short'", "token=token=abcdefghijkl", "AKIA" + "Q" * 14]
+    texts += [f"client_key: {letters} and notwithstanding internationalisation", "Unquestionably, misunderstandings characterise telecommunications."]
     docs = spark.createDataFrame(rows_of(texts), SCHEMA)
     found = {r["doc_id"]: [tuple(x) for x in r["spans"]] for r in scan_secrets(docs.union(odd.withColumn("doc_id", F.lit(-1)))).collect()}
     for k, text in enumerate(texts[:80]):
         assert [text[a:b] for a, b, kind in found[k] if kind == "assign"] == [re.search(r"(token|secret).*?[\w]{32,}", text)[0]]
         assert not [x for x in found[k] if x[2] == "model" and ("page12" in text[x[0] : x[1]] or "section3" in text[x[0] : x[1]])]
     assert [(texts[80][a:b], kind) for a, b, kind in found[80]] == [(mixed[40], "model")]  # no pattern knows this one
+    assert [(texts[84][a:b], kind) for a, b, kind in found[84]] == [(letters, "model")] and found[85] == []
     assert found[81] == [] and found[82] == [(0, 24, "assign")] and found[83] == [(0, 18, "access")]
     clean = redact_secrets(docs)
     assert clean.columns == docs.columns and clean.count() == docs.count()

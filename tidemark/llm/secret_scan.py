@@ -6,10 +6,10 @@ tags the tokens of a text as begin, inside or outside of a secret from each
 token's shape, its neighbours, the words before it and the file around it, and
 the Viterbi algorithm finds the best tags.
 
-Only a run of non-space characters that is long enough and has both a digit
-and a letter may hold a secret; every other token is outside by definition.
-The chain therefore falls apart into such runs, and decoding each of them by
-itself gives the same tags as decoding the whole text.
+A secret of the random field is a part, of at least 12 characters, of one run of
+non-space characters. Shorter runs are therefore outside, and the chain falls
+apart into the longer ones: decoding each by itself gives the same tags as
+decoding the whole text. A secret with spaces in it isn't found.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ KINDS = ("assign", "access", "hex", "model")
 
 RUN = re.compile(r"\S{12,}")
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
+#: Characters before and after a run that its features may look at.
+AROUND = 200
 HINTS = re.compile(r"pass|secret|token|key|auth|credential|bearer|private", re.IGNORECASE)
 OUTSIDE, BEGIN, INSIDE = range(3)
 
@@ -52,18 +54,12 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def candidate_runs(text: str) -> Iterator[re.Match]:
-    """The runs of non-space characters that may hold a secret."""
-    for run in RUN.finditer(text):
-        if not (word := run[0]).isalpha() and any(c in word for c in "0123456789") and re.search("[A-Za-z]", word):
-            yield run
-
-
 def token_features(text: str, run: re.Match) -> tuple[list[tuple[int, int]], list[list[str]]]:
     """The tokens of a run (start, end) and the names of the features that hold for each."""
     before = text[max(0, run.start() - 40) : run.start()]
     around = [f"hint={bool(HINTS.search(before) or HINTS.search(run[0]))}", f"set={before.rstrip()[-1:] in {'=', ':'}}"]
-    around.append(f"file={min(3, text.count('=') * 200 // len(text))}")
+    low, high = max(0, run.start() - AROUND), run.end() + AROUND
+    around.append(f"file={min(3, text.count('=', low, high) * 200 // (min(high, len(text)) - low))}")
     spans, shapes, features = [], [], []
     for m in TOKEN.finditer(run[0]):
         word = m[0]
@@ -72,7 +68,7 @@ def token_features(text: str, run: re.Match) -> tuple[list[tuple[int, int]], lis
         kind = "mark" if not word.isalnum() else "digits" if digits == len(word) else "mixed" if digits else "letters"
         case = "upper" if upper and word.upper() == word else "both" if upper else "lower"
         shapes.append(f"{kind}{min(len(word).bit_length(), 6)}")
-        features.append([f"shape={shapes[-1]}", f"case={case}{kind}", f"changes={min(6, len(re.findall('[0-9][A-Za-z]|[a-z][A-Z]', word)))}"])
+        features.append([f"shape={shapes[-1]}", f"case={case}", f"changes={min(6, len(re.findall('[0-9][A-Za-z]|[a-z][A-Z]', word)))}"])
     for k, own in enumerate(features):
         own += [f"before={shapes[k - 1] if k else ''}", f"after={shapes[k + 1] if k + 1 < len(shapes) else ''}", *around]
     return spans, features
@@ -136,7 +132,7 @@ class ChainField:
     def spans(self, text: str) -> list[Span]:
         """Secrets that the tags mark, of at least 12 characters."""
         found = []
-        for run in candidate_runs(text):
+        for run in RUN.finditer(text):
             tokens, features = token_features(text, run)
             start = None
             for (at, _), tag in zip([*tokens, (run.end(), 0)], [*self.tags(features), OUTSIDE]):
@@ -150,12 +146,12 @@ class ChainField:
 
 
 def _tagged_runs(text: str) -> Iterator[tuple[str, int, int, int, bool]]:
-    """Candidate runs with their surroundings, as (context, start, end, first tagged character, tagged or not)."""
+    """Long runs with their surroundings, as (context, start, end, first tagged character, tagged or not)."""
     known = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 12] if "=" in text or ":" in text else []
     known += [(a, b) for a, b, kind in pattern_spans(text) if kind != "assign"]
-    for run in candidate_runs(text):
+    for run in RUN.finditer(text):
         inside = [(max(a, run.start()), min(b, run.end())) for a, b in known if a < run.end() and b > run.start()]
-        low, high = max(0, run.start() - 200), min(len(text), run.end() + 200)
+        low, high = max(0, run.start() - AROUND), min(len(text), run.end() + AROUND)
         a, b = (min(x for x, _ in inside), max(x for _, x in inside)) if inside else (0, 0)
         yield text[low:high], run.start() - low, run.end() - low, a - low, b - low
 
