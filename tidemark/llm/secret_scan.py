@@ -14,7 +14,9 @@ decoding the whole text. A secret with spaces in it isn't found.
 
 from __future__ import annotations
 
+import heapq
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -164,16 +166,20 @@ def fit_secret_model(texts: DataFrame, examples: int = 1500) -> ChainField | Non
     """
 
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        rows = [x for text in batch["text"].to_pylist() if text for x in _tagged_runs(text)]
-        names = ["context", "start", "end", "a", "b"]
-        columns = list(zip(*rows)) or [()] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(x, pa.int64()) for x in columns[1:])], names)
-
-    runs = map_batches(texts.select("text"), make, "context string, start long, end long, a long, b long")
-    runs = keep(runs.distinct().withColumn("hash", F.xxhash64("context", "start")))
+        runs = {x for text in batch["text"].to_pylist() if text for x in _tagged_runs(text)}
+        rows = []
+        for secret in (True, False):  # no other runs of this batch can be among the lowest of all
+            coded = ((zlib.crc32(x[0].encode(), x[1]), *x) for x in runs if (x[4] > 0) == secret)
+            rows += heapq.nsmallest(examples, coded)
+        names = ["hash", "context", "start", "end", "a", "b"]
+        types = [pa.int64(), pa.string(), *[pa.int64()] * 4]
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(list(zip(*rows)) or [()] * 6, types)], names)
+
+    runs = map_batches(texts.select("text"), make, "hash long, context string, start long, end long, a long, b long")
+    runs = keep(runs.distinct())
     tagged = []
     for part in (runs.where("b > 0"), runs.where("b <= 0")):
-        for row in part.orderBy("hash", "context").limit(examples).collect():
+        for row in part.orderBy("hash", "context", "start").limit(examples).collect():
             run = RUN.match(row["context"], row["start"], row["end"])
             tokens, features = token_features(row["context"], run)
             inside = [row["b"] > 0 and row["a"] <= at < row["b"] for at, _ in tokens]
