@@ -52,3 +52,16 @@ def test_a_copy_counts_once_after_a_restart_and_a_merge(spark, scratch, monkeypa
     assert {r["window_start"].replace(tzinfo=dt.timezone.utc): r["records"] for r in again.counts().collect()} == want
     again.add(table.where("false"))
     assert WindowCounts(spark, f"{scratch}/none").counts().count() == 0
+
+
+def test_several_tasks_write_the_runs_of_a_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.offset_runs.BLOCK_BITS", 4)
+    rows = [(b"k", b"v", "t", 0, o, T0 + dt.timedelta(seconds=25 * o), 0, None) for o in range(400)]  # made up
+    counts = WindowCounts(spark, f"{scratch}/out")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if the batch were large
+    try:
+        counts.add(spark.createDataFrame(rows, ENVELOPE))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{scratch}/out/*/*.parquet")) > 1
+    assert sum(r["records"] for r in counts.counts().collect()) == 400

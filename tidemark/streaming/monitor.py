@@ -62,7 +62,8 @@ class WindowCounts:
     def add(self, batch: DataFrame) -> None:
         """Count the records of a batch that have not been counted yet."""
         timed = batch.select(*RECORD_KEY, F.window("timestamp", self.window)["start"].alias("window_start"))
-        dealt = with_block(timed).repartition(self.spark.sparkContext.defaultParallelism, *KEYS, "block")
+        # The number of tasks is left to Spark, which sizes them by the batch; each writes the runs of its own blocks.
+        dealt = with_block(timed).repartition(*KEYS, "block")
         fresh = dealt.dropDuplicates([*RECORD_KEY, "block"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ends = fresh.groupBy(*KEYS).agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()  # a row per partition
@@ -77,7 +78,7 @@ class WindowCounts:
             islands = new.selectExpr("*", f"offset - {rank} AS island").groupBy(*KEYS, "block", "window_start", "island")
             runs = islands.agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
             number = max((last for _, last in self.parts), default=-1) + 1
-            self._write(runs.select(*KEYS, "first_offset", "last_offset", "window_start").coalesce(1), number, number)
+            self._write(runs.select(*KEYS, "first_offset", "last_offset", "window_start"), number, number)
         finally:
             fresh.unpersist()
         for r in ends:
