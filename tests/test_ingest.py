@@ -266,3 +266,14 @@ def test_a_batch_takes_several_small_files(spark, scratch):
     batches = job.run_available_now(file_stream(spark, f"{scratch}/in/*/*.parquet"), checkpoint_path=f"{scratch}/cp")
     assert len(batches) == 1
     assert archive_rows(spark, f"{scratch}/archive") == decoded(rows)
+
+
+def test_several_tasks_write_a_small_batch_of_many_partitions(spark, scratch):
+    rows = log(partitions=16, n=10)
+    s = Stream(spark, f"{scratch}/in")
+    s.add(rows)
+    ArchiveIngest(spark, f"{scratch}/archive").run_available_now(s.df())
+    written = [os.path.basename(f) for f in glob.glob(f"{scratch}/archive/topic=*/partition=*/*.csv")]
+    assert len(written) == 16
+    assert len({f.split("-")[1] for f in written}) > 1
+    assert archive_rows(spark, f"{scratch}/archive") == decoded(rows)
