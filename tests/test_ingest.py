@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.test_archive_format import HOTELS10, HOTELS10_SHA256
 from tidemark.sources import (
@@ -169,6 +170,42 @@ def test_seek_positions_limit_partitions_and_offsets(spark, scratch):
     assert archive_rows(spark, f"{scratch}/archive") == want
 
 
+def test_seek_positions_are_worked_out_once_however_many_batches(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def offset_of(partition):
+        seen.add(1)
+        return 10 * partition
+
+    listed = spark.createDataFrame([("orders", p) for p in range(3)], "topic string, partition int")
+    positions = listed.withColumn("offset", F.udf(offset_of, "bigint")("partition"))
+    rows, work = log(), []
+    for batches in (1, 5):
+        s = Stream(spark, f"{scratch}/in{batches}")
+        for k in range(batches):
+            s.add(rows[k::batches])
+        before = seen.value
+        done = ArchiveIngest(spark, f"{scratch}/archive{batches}", seek_positions=positions).run_available_now(s.df())
+        work.append(seen.value - before)
+        assert len(done) == batches
+        assert archive_rows(spark, f"{scratch}/archive{batches}") == decoded([r for r in rows if r[4] >= 10 * r[3]])
+    assert work[0] == work[1] > 0
+
+
+def test_a_seek_does_not_go_back_behind_the_archive(spark, scratch):
+    path = f"{scratch}/archive"
+    held = spark.createDataFrame([("orders", p, 20, "old") for p in (0, 1)], "topic string, partition int, offset long, value string")
+    write_archive(held, path)
+    s = Stream(spark, f"{scratch}/in")
+    s.add([record("orders", p, o, b"v") for p in range(4) for o in range(30)])
+    wanted = [("orders", 0, -2), ("orders", 1, 25), ("orders", 2, -1), ("orders", 3, 28)]
+    positions = spark.createDataFrame(wanted, "topic string, partition int, offset long")
+    ArchiveIngest(spark, path, seek_positions=positions).run_available_now(s.df())
+    found = Counter((r["partition"], r["offset"]) for r in read_archive(spark, path).collect())
+    firsts = {0: 21, 1: 25, 3: 28}
+    assert found == Counter([(0, 20), (1, 20), *((p, o) for p, first in firsts.items() for o in range(first, 30))])
+
+
 def test_legacy_ingest_resumes_at_the_number_of_text_lines(spark, scratch):
     rows = [record("t", p, o, f"v{o}, with comma\nand a line".encode()) for p in (0, 1) for o in range(30)]
     path = f"{scratch}/legacy"
