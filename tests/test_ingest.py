@@ -314,3 +314,21 @@ def test_several_tasks_write_a_small_batch_of_many_partitions(spark, scratch):
     assert len(written) == 16
     assert len({f.split("-")[1] for f in written}) > 1
     assert archive_rows(spark, f"{scratch}/archive") == decoded(rows)
+
+
+def test_streams_side_by_side_leave_the_archive_of_one(spark, scratch):
+    rows, parts = log(partitions=4, n=60), []
+    write_archive(spark.createDataFrame([("orders", 1, 20, "old")], "topic string, partition int, offset long, value string"), f"{scratch}/archive")
+    for k in range(4):
+        s = Stream(spark, f"{scratch}/in{k}")
+        own = [r for r in rows if r[3] == k]
+        for a in range(0, len(own), 10):
+            s.add(own[max(0, a - 2) : a + 10])  # two records come again in the next batch
+        parts.append(s.df())
+    run = ArchiveIngest(spark, f"{scratch}/archive").run_available_now(parts, checkpoint_path=f"{scratch}/cp")
+    want = decoded([r for r in rows if r[3] != 1 or r[4] > 20])
+    assert len({b.batch_id for b in run}) == len(run) > 16
+    assert max(b.rows for b in run) == 10 and sum(b.rows for b in run) == sum(want.values())
+    assert archive_rows(spark, f"{scratch}/archive") == want + Counter([("orders", 1, 20, "old")])
+    assert os.listdir(f"{scratch}/archive/_temporary") == []
+    assert ArchiveIngest(spark, f"{scratch}/archive").run_available_now(parts, checkpoint_path=f"{scratch}/cp") == []
