@@ -51,6 +51,24 @@ def edge_rows(spark, topic="t.x", partition=0):
     return spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
 
 
+def test_many_partitions_are_listed_once_by_few_tasks(spark, scratch):
+    path, folders = f"{scratch}/archive", 8 * spark.sparkContext.defaultParallelism + 40
+    rows = spark.range(0, folders, 1, 1).selectExpr("'t' AS topic", "int(id) AS partition", "id AS offset", "'v' AS value")
+    write_archive(rows, path)
+    tracker, group = spark.sparkContext.statusTracker(), f"listing {scratch}"
+
+    def tasks(call):
+        spark.sparkContext.setJobGroup(f"{group} {call.__name__}", "listing")
+        call(spark, path)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs = tracker.getJobIdsForGroup(f"{group} {call.__name__}")
+        return [tracker.getStageInfo(k).numTasks for j in jobs for k in tracker.getJobInfo(j).stageIds]
+
+    assert tasks(layout_of) == []
+    assert tasks(read_archive) == [4 * spark.sparkContext.defaultParallelism]
+    assert read_archive(spark, path).count() == folders
+
+
 def test_partitioned_archive_round_trips_every_payload(spark, scratch):
     path = f"{scratch}/archive"
     write_archive(edge_rows(spark).coalesce(1), path)

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.test_ingest import Stream, archive_rows, decoded, log, record
+from tidemark.operators.offset_runs import block_runs
 from tidemark.sources import files, write_archive
 from tidemark.streaming import ArchiveIngest
 from tidemark.streaming.archive_log import ArchiveBusy, ArchiveLog, archived_offsets, run_history
@@ -73,6 +74,20 @@ def test_a_torn_batch_neither_loses_nor_repeats_records(spark, scratch, monkeypa
     assert archive_rows(spark, path) == decoded(rows)
 
 
+def test_only_topics_that_changed_are_scanned(spark, scratch, monkeypatch):
+    path, schema = f"{scratch}/archive", "topic string, partition int, offset long, value string"
+    s = Stream(spark, f"{scratch}/in")
+    s.add([record(t, 0, o, b"v") for t in ("orders", "returns") for o in range(10)])
+    ArchiveIngest(spark, path).run_available_now(s.df())
+    write_archive(spark.createDataFrame([("orders", 0, 12, "by hand"), ("refunds", 1, 3, "by hand")], schema), path)
+    scanned = []
+    found = block_runs
+    monkeypatch.setattr("tidemark.streaming.archive_log.block_runs", lambda rows: (scanned.extend(r[0] for r in rows.select("topic").distinct().collect()), found(rows))[1])
+    starts = ArchiveLog(spark, path).starts()
+    assert sorted(map(tuple, starts.collect())) == [("orders", 0, 13), ("refunds", 1, 4), ("returns", 0, 10)]
+    assert sorted(scanned) == ["orders", "refunds"]
+
+
 def test_history_and_index_after_changes_from_outside(spark, scratch, monkeypatch):
     monkeypatch.setattr("tidemark.streaming.archive_log.BATCHES_PER_FILE", 2)
     monkeypatch.setattr("tidemark.streaming.archive_log.FAN_IN", 2)
