@@ -2,6 +2,7 @@
 
 import glob
 import os
+import re
 import time
 from collections import Counter
 
@@ -108,3 +109,13 @@ def test_history_and_index_after_changes_from_outside(spark, scratch, monkeypatc
     assert sorted(map(tuple, run_history(spark, path).select("run", "partition", "rows", "first_offset", "last_offset").collect())) == [
         (1, 0, 44, 6, 49), (2, 0, 2, 51, 53), (2, 1, 3, 50, 53)
     ]
+
+
+def test_history_shuffles_runs_instead_of_single_offsets(spark, scratch):
+    s, path = Stream(spark, f"{scratch}/in"), f"{scratch}/archive"
+    s.add([record("orders", 0, o, b"v") for o in (*range(20), 3)])
+    ArchiveIngest(spark, path).run_available_now(s.df())
+    history = run_history(spark, path)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\([^)]*\boffset#", plan)
+    assert [tuple(r) for r in history.collect()] == [(1, "orders", 0, 20, 0, 19)]
