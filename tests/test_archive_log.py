@@ -31,6 +31,18 @@ def test_a_second_run_on_the_same_topic_stops(spark, scratch):
     assert archive_rows(spark, path) == decoded(log())
 
 
+def test_a_run_may_start_right_after_another_was_stopped(spark, scratch, monkeypatch):
+    s = Stream(spark, f"{scratch}/in")
+    s.add(log())
+    path = f"{scratch}/archive"
+    first = ArchiveIngest(spark, path, topics=["orders"]).start(s.df(), interval_ms=100)
+    first.processAllAvailable()
+    look = ArchiveLog._files
+    monkeypatch.setattr(ArchiveLog, "_files", lambda self: (time.sleep(1), look(self))[1])  # as for a large archive
+    first.stop()
+    assert [b.rows for b in ArchiveIngest(spark, path, topics=["orders"]).run_available_now(s.df())] == [0]
+
+
 def test_a_crashed_run_blocks_others_until_its_claim_is_old(spark, scratch):
     path = f"{scratch}/archive"
     files.create(spark, f"{path}/_log/runs/000001", '{"owner": "a program that died", "topics": null}')
